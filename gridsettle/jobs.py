@@ -9,6 +9,7 @@ standard defaults, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridsettle.config import DEFAULT_DT_FROM, DEFAULT_DT_TO, DEFAULT_KNOWN_AT
 from gridsettle.operators import reports
@@ -118,3 +119,42 @@ def hourly_panel_data(spark: SparkSession, source: str, dt_from: str = DEFAULT_D
                       panels: list[str] | None = None) -> DataFrame:
     """Chart rows of the chosen panels over an inclusive range of instants."""
     return reports.hourly_panel_data(slice_time_range(_settled(spark, source), dt_from, dt_to), panels)
+
+
+def missing_family_hours(spark: SparkSession, source: str) -> DataFrame:
+    """Portfolio hours that settlement drops for lack of a system imbalance or any price, per month."""
+    from gridsettle.plans.settlement import settlement_parts
+
+    parts = settlement_parts(SettlementTables.load(spark, source), SettlementParams())
+    key = ["balance_zone", "delivery_start"]
+    market = parts.market.select(*key, F.lit(True).alias("_market"))
+    prices = parts.prices.select(*key, F.lit(True).alias("_price"))
+    candidates = parts.portfolio.select("portfolio_id", *key).join(market, key, "left").join(prices, key, "left")
+    no_market, no_price = F.col("_market").isNull(), F.col("_price").isNull()
+    return reports.with_month_end(candidates).groupBy("portfolio_id", "balance_zone", "month_end").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count(F.when(no_market, F.lit(1))).alias("no_market"),
+        F.count(F.when(no_price, F.lit(1))).alias("no_price"),
+        F.count(F.when(~no_market & ~no_price, F.lit(1))).alias("settled"),
+    )
+
+
+def pnl_revision_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly portfolio P&L settled on current system imbalance against the first revision V0."""
+    from gridsettle.plans.market import stamped_positional
+
+    hourly = _settled(spark, source)
+    v0 = stamped_positional(spark, source).filter(F.col("revision") == "V0").groupBy(
+        "balance_zone", "delivery_start"
+    ).agg(F.max("value").alias("_v0"))
+    joined = hourly.join(v0, ["balance_zone", "delivery_start"], "left").withColumn(
+        "_v0", F.coalesce("_v0", F.lit(0.0))
+    )
+    repriced = joined.withColumn("_pnl_v0", reports.repriced_portfolio_pnl(joined, "_v0"))
+    sums = reports.with_month_end(repriced).groupBy("portfolio_id", "balance_zone", "month_end").agg(
+        F.sum("pnl_balancing_portfolio").alias("pnl_current"),
+        F.sum("_pnl_v0").alias("pnl_v0"),
+        F.count(F.when(F.col("pnl_balancing_portfolio") != F.col("_pnl_v0"), F.lit(1))).alias("changed_hours"),
+    )
+    return sums.select("portfolio_id", "balance_zone", "month_end", "pnl_current", "pnl_v0",
+                       (F.col("pnl_current") - F.col("pnl_v0") + F.lit(0.0)).alias("impact"), "changed_hours")
