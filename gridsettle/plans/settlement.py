@@ -115,8 +115,13 @@ class SettlementParts:
     portfolio: DataFrame
 
 
-def settlement_parts(tables: SettlementTables, params: SettlementParams) -> SettlementParts:
-    """Hourly market, price and portfolio tables for `params`."""
+def settlement_parts(tables: SettlementTables, params: SettlementParams,
+                     market: DataFrame | None = None) -> SettlementParts:
+    """Hourly market, price and portfolio tables for `params`.
+
+    `market` may hold a stored current system imbalance (balance_zone,
+    delivery_start, system_imbalance); by default it is derived from the extracts.
+    """
     prices_long = price_readings(tables, params)
     volumes_long = portfolio_readings(tables, params)
     price_names = [n for n in PRICE_NAMES if n in params.price_rules.get("name", PRICE_NAMES)]
@@ -125,18 +130,20 @@ def settlement_parts(tables: SettlementTables, params: SettlementParams) -> Sett
         require_series(prices_long.unionByName(volumes_long, allowMissingColumns=True),
                        price_names + volume_names, "price or portfolio")
     return SettlementParts(
-        market=market_hours(tables, params),
+        market=market_hours(tables, params) if market is None else retention_window(market, params.as_of, tz=params.tz),
         prices=zone_price_hours(prices_long),
         portfolio=portfolio_hours(volumes_long),
     )
 
 
-def aligned_hours(tables: SettlementTables, params: SettlementParams | None = None) -> DataFrame:
+def aligned_hours(tables: SettlementTables, params: SettlementParams | None = None,
+                  market: DataFrame | None = None) -> DataFrame:
     """The hourly input table of settlement, before pricing."""
-    parts = settlement_parts(tables, params or SettlementParams())
+    parts = settlement_parts(tables, params or SettlementParams(), market)
     return align_families(parts.market, parts.prices, parts.portfolio)
 
 
-def hourly_settlement(tables: SettlementTables, params: SettlementParams | None = None) -> DataFrame:
+def hourly_settlement(tables: SettlementTables, params: SettlementParams | None = None,
+                      market: DataFrame | None = None) -> DataFrame:
     """Hourly deviation and balancing P&L per portfolio, zone and hour."""
-    return price_hours(aligned_hours(tables, params))
+    return price_hours(aligned_hours(tables, params, market))
