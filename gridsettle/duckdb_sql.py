@@ -55,6 +55,12 @@ def statement(name: str) -> str:
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
+def with_tables(body: str, tables: dict[str, str]) -> str:
+    """`body` with some input tables replaced by SELECTs, given as CTEs that shadow the views."""
+    ctes = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in tables.items())
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
 def register_tables(con, folder: str, tables: list[str]) -> None:
     """Create a DuckDB view per table over `<folder>/<table>.parquet`."""
     for t in tables:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridsettle import duckdb_sql
 from gridsettle.config import DEFAULT_DT_FROM, DEFAULT_DT_TO, DEFAULT_KNOWN_AT
 from gridsettle.operators import reports
 from gridsettle.operators.timeline import slice_time_range
@@ -35,8 +36,19 @@ def align_families(spark: SparkSession, source: str) -> DataFrame:
 
 
 def settlement_as_known_at(spark: SparkSession, source: str, known_at: str = DEFAULT_KNOWN_AT) -> DataFrame:
-    """Hourly settlement from the price and portfolio readings published up to `known_at`."""
-    return _settled(spark, source, SettlementParams(known_at=known_at))
+    """Hourly settlement from the price and portfolio readings published up to `known_at`.
+
+    A series not yet published at the cutoff is a normal state of knowledge, not
+    an error, so the required-series check is off: such hours are simply absent.
+    """
+    return _settled(spark, source, SettlementParams(known_at=known_at, check_series=False))
+
+
+# DuckDB statement of point-in-time settlement with the default cutoff, 2023-07-01 00:00 UTC.
+SETTLEMENT_AS_KNOWN_AT_SQL = duckdb_sql.with_tables(duckdb_sql.statement("hourly_settlement"), {
+    "price_readings": "SELECT * FROM price_readings WHERE published_at <= TIMESTAMPTZ '2023-07-01 00:00:00+00:00'",
+    "portfolio_readings": "SELECT * FROM portfolio_readings WHERE published_at <= TIMESTAMPTZ '2023-07-01 00:00:00+00:00'",
+})
 
 
 def monthly_pnl(spark: SparkSession, source: str) -> DataFrame:

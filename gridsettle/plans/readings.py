@@ -148,3 +148,10 @@ def price_revision_drift(spark: SparkSession, source: str) -> DataFrame:
     ).select("id", "balance_zone", price_base_name("name").alias("base"), price_revision("name").alias("revision"))
     readings = usable(scan_price_readings(t.price_readings)).join(revisions, "id", "inner")
     return quality.price_revision_drift(readings)
+
+
+def metering_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Learned hourly metered volume per portfolio segment over each portfolio's last four weeks."""
+    from gridsettle.operators.forecast import metering_forecast as learn
+
+    return learn(_resolved_usable(_tables(spark, source)))
