@@ -68,7 +68,7 @@ def fit_profiles(train: DataFrame, recent_hours: int = 28 * 24) -> DataFrame:
     recent_start = F.timestamp_seconds(F.unix_seconds("_last") - F.lit(recent_hours * 3600))
     scored = metered.join(last, [*PAIR, "segment"], "inner").join(profile, [*PAIR, "segment", *SEASON], "inner")
     level = scored.filter(F.col("delivery_start") > recent_start).groupBy(*PAIR, "segment").agg(
-        (F.sum("metered") / F.sum("profile")).alias("level")
+        F.try_divide(F.sum("metered"), F.sum("profile")).alias("level")
     )
     return profile.join(level, [*PAIR, "segment"], "left").withColumn(
         "level", F.when(F.col("level").isNull() | F.isnan("level"), F.lit(1.0)).otherwise(F.col("level"))

@@ -124,7 +124,7 @@ def imbalance_unit_cost(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     sums = with_month_end(hourly, tz).groupBy(*PAIR, "month_end").agg(
         F.sum("pnl_balancing_portfolio").alias("pnl"), F.sum(volume).alias("volume")
     )
-    return sums.withColumn("unit_cost", F.when(F.col("volume") != 0, F.col("pnl") / F.col("volume")))
+    return sums.withColumn("unit_cost", F.when(F.col("volume") != 0, F.try_divide(F.col("pnl"), F.col("volume"))))
 
 
 def counter_price_share(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
@@ -136,7 +136,7 @@ def counter_price_share(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     sums = with_month_end(hourly, tz).groupBy(*PAIR, "month_end").agg(
         F.sum(counter).alias("counter_volume"), F.sum(volume).alias("volume")
     )
-    return sums.withColumn("share", F.when(F.col("volume") != 0, F.col("counter_volume") / F.col("volume")))
+    return sums.withColumn("share", F.when(F.col("volume") != 0, F.try_divide(F.col("counter_volume"), F.col("volume"))))
 
 
 def forecast_accuracy(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
@@ -153,7 +153,7 @@ def forecast_accuracy(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
         F.sum(F.abs("dev")).alias("_abs"), F.count(F.lit(1)).alias("hours"),
     )
     return sums.select(*PAIR, "segment", "month_end", "mae", "bias", "metered",
-                       F.when(F.col("metered") != 0, F.col("_abs") / F.col("metered")).alias("wape"), "hours")
+                       F.when(F.col("metered") != 0, F.try_divide(F.col("_abs"), F.col("metered"))).alias("wape"), "hours")
 
 
 def pnl_rollup(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
