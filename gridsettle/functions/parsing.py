@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_OFFSET = r"[+-][0-9]{2}:[0-9]{2}$"
+_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,14 +40,34 @@ def instant(text: Column | str) -> Column:
     """Instant of `yyyy-MM-dd HH:mm:ss` text with an optional `+hh:mm` offset.
 
     Text with an offset is that instant; text without one is UTC. Anything else
-    gives NULL. The session time zone plays no part.
+    gives NULL, including a `Z` suffix. The strict formatter must consume the
+    whole text, so the second attempt, with `+00:00` appended, only succeeds for
+    text without an offset.
+    The session time zone plays no part.
     """
     t = _col(text)
-    with_offset = (
-        F.when(t.rlike(_STAMP + _OFFSET), t)
-        .when(t.rlike(_STAMP + "$"), F.concat(t, F.lit("+00:00")))
-    )
-    return F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    zulu = t.endswith("Z") | t.endswith("z")
+    return F.when(~zulu, F.coalesce(
+        F.try_to_timestamp(t, F.lit(_FORMAT)),
+        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(_FORMAT)),
+    ))
+
+
+def instant_text_range(text: Column | str, lo: str, hi: str) -> Column:
+    """Cheap test that time text may lie between the instants `lo` and `hi`.
+
+    Compares the raw text with day bounds widened by one day on each side, which
+    covers every UTC offset; exact bounds are applied after parsing. A plain
+    string range can be checked against Parquet statistics.
+    """
+    from datetime import timedelta
+
+    from gridsettle.functions.timezones import parse_instant_param
+
+    low = (parse_instant_param(lo) - timedelta(days=1)).strftime("%Y-%m-%d")
+    high = (parse_instant_param(hi) + timedelta(days=2)).strftime("%Y-%m-%d")
+    t = _col(text)
+    return (t >= F.lit(low)) & (t < F.lit(high))
 
 
 def delivery_day(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridsettle import duckdb_sql
 from gridsettle.config import DEFAULT_DT_FROM, DEFAULT_DT_TO, DEFAULT_KNOWN_AT
 from gridsettle.operators import reports
-from gridsettle.operators.timeline import slice_time_range
+from gridsettle.operators.timeline import retention_window, slice_time_range
 from gridsettle.plans.settlement import SettlementParams, aligned_hours
 from gridsettle.plans.settlement import hourly_settlement as settle
 from gridsettle.sources.tables import SettlementTables
@@ -141,7 +141,8 @@ def missing_family_hours(spark: SparkSession, source: str) -> DataFrame:
     key = ["balance_zone", "delivery_start"]
     market = parts.market.select(*key, F.lit(True).alias("_market"))
     prices = parts.prices.select(*key, F.lit(True).alias("_price"))
-    candidates = parts.portfolio.select("portfolio_id", *key).join(market, key, "left").join(prices, key, "left")
+    hours = retention_window(parts.portfolio.filter(F.col("delivery_start").isNotNull()), SettlementParams().as_of)
+    candidates = hours.select("portfolio_id", *key).join(market, key, "left").join(prices, key, "left")
     no_market, no_price = F.col("_market").isNull(), F.col("_price").isNull()
     return reports.with_month_end(candidates).groupBy("portfolio_id", "balance_zone", "month_end").agg(
         F.count(F.lit(1)).alias("candidates"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridsettle.config import MARKET_TZ, PORTFOLIO_NAMES
 from gridsettle.functions.timezones import hours_between, hours_of_local_month, local_month_end
-from gridsettle.operators.reports import month_spine
+from gridsettle.operators.reports import fill_months
 
 SERIES_HOUR = ["family", "id", "delivery_start"]
 
@@ -48,10 +48,7 @@ def series_completeness(readings: DataFrame, catalog: DataFrame, tz: str = MARKE
     per_month = per_hour.withColumn("month_end", local_month_end("delivery_start", tz)).groupBy(
         "id", "month_end"
     ).agg(F.count(F.lit(1)).alias("hours_present"))
-    spine = month_spine(per_month, ["id"])
-    filled = spine.join(per_month, ["id", "month_end"], "left").select(
-        "id", "month_end", F.coalesce("hours_present", F.lit(0)).cast("bigint").alias("hours_present")
-    )
+    filled = fill_months(per_month, ["id"], ["hours_present"])
     series = catalog.select("id", F.col("portfolio_id").cast("bigint").alias("portfolio_id"), "name", "type")
     joined = filled.join(series, "id", "inner")
     hours = hours_of_local_month("month_end", tz)

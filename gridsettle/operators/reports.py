@@ -18,11 +18,7 @@ def with_month_end(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
 
 
 def month_spine(groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Every month_end from each group's first to its last month.
-
-    `groups` has `keys` and a `month_end` column; the spine has one row per
-    key and calendar month in that range, months without rows included.
-    """
+    """Every month_end from each group's first to its last month, as (keys, month_end)."""
     bounds = groups.groupBy(*keys).agg(F.min("month_end").alias("_first"), F.max("month_end").alias("_last"))
     months = F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH"))
     starts = bounds.select(*keys, F.explode(months).alias("_start"))
@@ -30,11 +26,24 @@ def month_spine(groups: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def fill_months(sums: DataFrame, keys: list[str], zero_cols: list[str]) -> DataFrame:
-    """Monthly sums with empty months between each group's first and last month set to 0."""
-    spine = month_spine(sums, keys)
-    joined = spine.join(sums, [*keys, "month_end"], "left")
-    return joined.select(*keys, "month_end", *[F.coalesce(F.col(c), F.lit(0).cast(sums.schema[c].dataType)).alias(c)
-                                                for c in zero_cols])
+    """Monthly rows with the empty months between each group's first and last month added as 0.
+
+    One pass: each row looks back to the group's previous month and emits the
+    months in between with zeros, then itself. The window holds one group's
+    months, so no task sees more than a few dozen rows per group, and the
+    input is read once rather than once for bounds and once for a join.
+    """
+    by_month = Window.partitionBy(*keys).orderBy("month_end")
+    with_prev = sums.withColumn("_prev", F.lag("month_end").over(by_month))
+    prev = F.col("_prev")
+    first = F.when(prev.isNull(), F.trunc("month_end", "month")).otherwise(F.add_months(F.trunc(prev, "month"), 1))
+    months = F.sequence(first, F.trunc("month_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    exploded = with_prev.select(*keys, "month_end", *zero_cols, F.explode(months).alias("_m"))
+    own = F.last_day("_m") == F.col("month_end")
+    return exploded.select(
+        *keys, F.last_day("_m").alias("month_end"),
+        *[F.when(own, F.col(c)).otherwise(F.lit(0).cast(sums.schema[c].dataType)).alias(c) for c in zero_cols],
+    )
 
 
 def monthly_pnl(hourly: DataFrame, keys: list[str] | None = None, tz: str = MARKET_TZ) -> DataFrame:

@@ -12,12 +12,15 @@ def pivot_max(long: DataFrame, keys: list[str], names: list[str], name_col: str
 
     Written as conditional aggregation so it takes a single shuffle with map-side
     partial aggregation; the value list is explicit, so the schema is fixed.
-    NULL values never win; keys whose values are all NULL give no row.
+    NULL values never win; keys whose values are all NULL give no row. That
+    test runs on the aggregated rows, so the value expression is evaluated once
+    per input row.
     """
     aliases = aliases or {}
-    present = long.filter(F.col(value_col).isNotNull() & F.col(name_col).isin(names))
-    cols = [F.max(F.when(F.col(name_col) == n, F.col(value_col))).alias(aliases.get(n, n)) for n in names]
-    return present.groupBy(*keys).agg(*cols)
+    present = long.filter(F.col(name_col).isin(names))
+    outs = [aliases.get(n, n) for n in names]
+    cols = [F.max(F.when(F.col(name_col) == n, F.col(value_col))).alias(o) for n, o in zip(names, outs)]
+    return present.groupBy(*keys).agg(*cols).filter(F.coalesce(*[F.col(o) for o in outs]).isNotNull())
 
 
 def unpivot_measures(wide: DataFrame, ids: list[str], measures: list[str], name_col: str = "source_id",

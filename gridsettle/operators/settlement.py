@@ -28,9 +28,10 @@ def zone_price_hours(price_readings: DataFrame, names: list[str] | None = None)
     `readings` counts the readings used.
     """
     names = names or PRICE_NAMES
-    used = price_readings.filter(F.col("value").isNotNull() & F.col("name").isin(names))
+    used = price_readings.filter(F.col("name").isin(names))
     cols = [F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names]
-    return used.groupBy(*ZONE_HOUR).agg(*cols, F.count(F.lit(1)).alias("readings"))
+    hours = used.groupBy(*ZONE_HOUR).agg(*cols, F.count("value").alias("readings"))
+    return hours.filter(F.col("readings") > 0)
 
 
 def portfolio_hours(portfolio_readings: DataFrame, names: list[str] | None = None) -> DataFrame:

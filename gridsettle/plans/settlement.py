@@ -22,6 +22,7 @@ from gridsettle.config import (
     PRICE_SELECTION,
     REVISIONS,
 )
+from gridsettle.functions.parsing import instant_text_range
 from gridsettle.functions.timezones import instant_literal, parse_instant_param, retention_start
 from gridsettle.operators.catalog import attach_catalog, filter_catalog
 from gridsettle.operators.revisions import current_revision
@@ -71,18 +72,32 @@ def _published_by(readings: DataFrame, known_at: str | None) -> DataFrame:
     return readings.filter(F.col("published_at") <= instant_literal(known_at))
 
 
-def price_readings(tables: SettlementTables, params: SettlementParams) -> DataFrame:
-    """Usable readings of the selected price series in the window, with name and zone."""
-    raw = _published_by(tables.price_readings, params.known_at)
-    readings = retention_window(usable(scan_price_readings(raw)), params.as_of, tz=params.tz)
+def _near_window(raw: DataFrame, time_col: str, params: SettlementParams) -> DataFrame:
+    lo = retention_start(params.as_of, params.tz).isoformat(sep=" ")
+    return raw.filter(instant_text_range(time_col, lo, params.as_of))
+
+
+def price_readings(tables: SettlementTables, params: SettlementParams, exact: bool = True) -> DataFrame:
+    """Readings of the selected price series with name and zone.
+
+    With `exact`, only usable readings inside the window are kept. Otherwise
+    rows are only cut by a cheap text range around the window before parsing;
+    settlement then applies the exact window through the windowed market hours.
+    """
+    raw = _near_window(_published_by(tables.price_readings, params.known_at), "delivery_start", params)
+    readings = scan_price_readings(raw)
+    if exact:
+        readings = retention_window(usable(readings), params.as_of, tz=params.tz)
     kept = filter_catalog(tables.price_catalog, params.price_rules)
     return attach_catalog(readings, kept, ["name", "balance_zone"])
 
 
-def portfolio_readings(tables: SettlementTables, params: SettlementParams) -> DataFrame:
-    """Usable readings of the selected portfolio series in the window, with catalog attributes."""
-    raw = _published_by(tables.portfolio_readings, params.known_at)
-    readings = retention_window(usable(scan_portfolio_readings(raw)), params.as_of, tz=params.tz)
+def portfolio_readings(tables: SettlementTables, params: SettlementParams, exact: bool = True) -> DataFrame:
+    """Readings of the selected portfolio series with catalog attributes; `exact` as for prices."""
+    raw = _near_window(_published_by(tables.portfolio_readings, params.known_at), "delivery_datetime", params)
+    readings = scan_portfolio_readings(raw)
+    if exact:
+        readings = retention_window(usable(readings), params.as_of, tz=params.tz)
     kept = filter_catalog(tables.portfolio_catalog, params.portfolio_rules).withColumn(
         "portfolio_id", F.col("portfolio_id").cast("bigint")
     )
@@ -119,20 +134,28 @@ def settlement_parts(tables: SettlementTables, params: SettlementParams,
                      market: DataFrame | None = None) -> SettlementParts:
     """Hourly market, price and portfolio tables for `params`.
 
+    Only the market hours are cut to the exact retention window; price and
+    volume readings are cut by a text range around it before the shuffle, and
+    their hours outside the window fall away in the inner join with the market.
+    That way the parse of each time text is evaluated once per row instead of
+    once per filter conjunct.
+
     `market` may hold a stored current system imbalance (balance_zone,
     delivery_start, system_imbalance); by default it is derived from the extracts.
     """
-    prices_long = price_readings(tables, params)
-    volumes_long = portfolio_readings(tables, params)
     price_names = [n for n in PRICE_NAMES if n in params.price_rules.get("name", PRICE_NAMES)]
     volume_names = [n for n in PORTFOLIO_NAMES if n in params.portfolio_rules.get("name", PORTFOLIO_NAMES)]
     if params.check_series:
-        require_series(prices_long.unionByName(volumes_long, allowMissingColumns=True),
-                       price_names + volume_names, "price or portfolio")
+        require_series(
+            price_readings(tables, params).unionByName(portfolio_readings(tables, params), allowMissingColumns=True),
+            price_names + volume_names, "price or portfolio",
+        )
+    windowed_market = market_hours(tables, params) if market is None else retention_window(market, params.as_of,
+                                                                                           tz=params.tz)
     return SettlementParts(
-        market=market_hours(tables, params) if market is None else retention_window(market, params.as_of, tz=params.tz),
-        prices=zone_price_hours(prices_long),
-        portfolio=portfolio_hours(volumes_long),
+        market=windowed_market,
+        prices=zone_price_hours(price_readings(tables, params, exact=False)),
+        portfolio=portfolio_hours(portfolio_readings(tables, params, exact=False)),
     )
 
 
