@@ -16,6 +16,7 @@ from gridsettle.config import (
 )
 from gridsettle.functions.pricing import balancing_cost, without_negative_zero
 from gridsettle.operators.reshape import pivot_max
+from gridsettle.session import broadcast_if_bounded
 
 ZONE_HOUR = ["balance_zone", "delivery_start"]
 
@@ -44,7 +45,8 @@ def portfolio_hours(portfolio_readings: DataFrame, names: list[str] | None = Non
     return pivot_max(portfolio_readings, HOURLY_KEY, names, aliases=HOURLY_RENAMES)
 
 
-def align_families(market: DataFrame, prices: DataFrame, portfolio: DataFrame) -> DataFrame:
+def align_families(market: DataFrame, prices: DataFrame, portfolio: DataFrame,
+                   zone_hours_bound: int | None = None) -> DataFrame:
     """The eleven hourly inputs side by side, per portfolio, zone and instant.
 
     Inner joins first, zero fill second: an hour missing a whole family drops
@@ -52,11 +54,14 @@ def align_families(market: DataFrame, prices: DataFrame, portfolio: DataFrame) -
     leg is negated after its maximum is taken. `market` and `prices` are zone
     hours, at most zones times hours of the window, and are joined as one
     table onto the portfolio hours. That table grows with zones and hours, not
-    with portfolios: adaptive execution measures it at run time and broadcasts
-    it, so the portfolio side is not shuffled again; a sort-merge join remains
-    the way beyond the broadcast threshold.
+    with portfolios: with `zone_hours_bound`, a proven upper bound of its rows
+    (zones times hours of the window), it is broadcast when the bound is within
+    the limit, so the portfolio hours are joined where they were aggregated and
+    never shuffled again; beyond the limit a sort-merge join is left.
     """
     zone_hours = market.join(prices.select(*ZONE_HOUR, *PRICE_NAMES), ZONE_HOUR, "inner")
+    if zone_hours_bound is not None:
+        zone_hours = broadcast_if_bounded(zone_hours, zone_hours_bound)
     joined = portfolio.join(zone_hours, ZONE_HOUR, "inner")
     filled = joined.na.fill(0.0, subset=HOURLY_INPUTS)
     signed = {c: F.col(c) for c in HOURLY_INPUTS}

@@ -104,6 +104,10 @@ def portfolio_readings(tables: SettlementTables, params: SettlementParams, exact
     return attach_catalog(readings, kept, ["portfolio_id", "name", "type", "balance_zone"])
 
 
+def _series_present(readings: DataFrame, name: str) -> bool:
+    return bool(readings.filter(F.col("name") == name).select("name").take(1))
+
+
 def require_series(readings: DataFrame, names: list[str], family: str) -> None:
     """Fail unless every name has at least one reading.
 
@@ -111,16 +115,19 @@ def require_series(readings: DataFrame, names: list[str], family: str) -> None:
     at the first match, so a present series costs a partition or two, not a
     full scan. The probes run as concurrent jobs.
     """
-    def present(name: str) -> bool:
-        return bool(readings.filter(F.col("name") == name).select("name").take(1))
-
     with ThreadPoolExecutor(max_workers=max(1, min(len(names), 8))) as pool:
-        found = list(pool.map(present, names))
+        found = list(pool.map(lambda n: _series_present(readings, n), names))
     missing = [n for n, ok in zip(names, found, strict=True) if not ok]
     if missing:
         raise MissingSeriesError(f"no {family} readings in the retention window for {missing}")
 
 
+def zone_count(tables: SettlementTables, params: SettlementParams) -> int:
+    """Number of balance zones among the selected price series, read from the small price catalog."""
+    kept = filter_catalog(tables.price_catalog, params.price_rules)
+    return kept.select("balance_zone").distinct().count()
+
+
 @dataclass(frozen=True)
 class SettlementParts:
     """The per-family hourly tables that settlement aligns."""
@@ -128,6 +135,7 @@ class SettlementParts:
     market: DataFrame
     prices: DataFrame
     portfolio: DataFrame
+    zone_hours_bound: int
 
 
 def settlement_parts(tables: SettlementTables, params: SettlementParams,
@@ -145,17 +153,21 @@ def settlement_parts(tables: SettlementTables, params: SettlementParams,
     """
     price_names = [n for n in PRICE_NAMES if n in params.price_rules.get("name", PRICE_NAMES)]
     volume_names = [n for n in PORTFOLIO_NAMES if n in params.portfolio_rules.get("name", PORTFOLIO_NAMES)]
-    if params.check_series:
-        require_series(
-            price_readings(tables, params).unionByName(portfolio_readings(tables, params), allowMissingColumns=True),
-            price_names + volume_names, "price or portfolio",
-        )
+    names = price_names + volume_names if params.check_series else []
+    probed = price_readings(tables, params).unionByName(portfolio_readings(tables, params), allowMissingColumns=True)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        zones = pool.submit(zone_count, tables, params)
+        found = list(pool.map(lambda n: _series_present(probed, n), names))
+    missing = [n for n, ok in zip(names, found, strict=True) if not ok]
+    if missing:
+        raise MissingSeriesError(f"no price or portfolio readings in the retention window for {missing}")
     windowed_market = market_hours(tables, params) if market is None else retention_window(market, params.as_of,
                                                                                            tz=params.tz)
     return SettlementParts(
         market=windowed_market,
         prices=zone_price_hours(price_readings(tables, params, exact=False)),
         portfolio=portfolio_hours(portfolio_readings(tables, params, exact=False)),
+        zone_hours_bound=max(zones.result(), 1) * params.window_hours(),
     )
 
 
@@ -163,7 +175,7 @@ def aligned_hours(tables: SettlementTables, params: SettlementParams | None = No
                   market: DataFrame | None = None) -> DataFrame:
     """The hourly input table of settlement, before pricing."""
     parts = settlement_parts(tables, params or SettlementParams(), market)
-    return align_families(parts.market, parts.prices, parts.portfolio)
+    return align_families(parts.market, parts.prices, parts.portfolio, parts.zone_hours_bound)
 
 
 def hourly_settlement(tables: SettlementTables, params: SettlementParams | None = None,

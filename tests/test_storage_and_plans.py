@@ -73,6 +73,14 @@ def test_catalog_joins_are_broadcast_and_no_python_runs(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_portfolio_hours_are_not_shuffled_for_the_zone_join(spark, sf001):
+    hourly = jobs.hourly_settlement(spark, sf001)
+    hourly.write.format("noop").mode("overwrite").save()
+    plan = _plan(hourly)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(portfolio_id") == 1
+
+
 def test_top_k_uses_partial_group_limit(spark, sf001):
     top = jobs.extreme_deviation_hours(spark, sf001)
     plan = top._jdf.queryExecution().sparkPlan().toString()
