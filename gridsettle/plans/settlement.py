@@ -122,10 +122,13 @@ def require_series(readings: DataFrame, names: list[str], family: str) -> None:
         raise MissingSeriesError(f"no {family} readings in the retention window for {missing}")
 
 
-def zone_count(tables: SettlementTables, params: SettlementParams) -> int:
-    """Number of balance zones among the selected price series, read from the small price catalog."""
-    kept = filter_catalog(tables.price_catalog, params.price_rules)
-    return kept.select("balance_zone").distinct().count()
+def zone_bound(tables: SettlementTables) -> int:
+    """An upper bound of the balance zones with prices: the row count of the price catalog.
+
+    Every zone with prices has at least one catalog row, and a plain count of a
+    Parquet table is answered from its footers without reading rows.
+    """
+    return tables.price_catalog.count()
 
 
 @dataclass(frozen=True)
@@ -156,7 +159,7 @@ def settlement_parts(tables: SettlementTables, params: SettlementParams,
     names = price_names + volume_names if params.check_series else []
     probed = price_readings(tables, params).unionByName(portfolio_readings(tables, params), allowMissingColumns=True)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        zones = pool.submit(zone_count, tables, params)
+        zones = pool.submit(zone_bound, tables)
         found = list(pool.map(lambda n: _series_present(probed, n), names))
     missing = [n for n, ok in zip(names, found, strict=True) if not ok]
     if missing:
