@@ -120,7 +120,7 @@ class SettlementStore:
         months.discard("none")
         if not months:
             return
-        received = self._received(spark)
+        received = self._received(spark, sorted(months))
         hourly = hourly_settlement(received, self.params)
         month = local_month_end("delivery_start", self.params.tz).cast("string")
         touched = hourly.withColumn("month", month).filter(F.col("month").isin(sorted(months)))
@@ -129,13 +129,19 @@ class SettlementStore:
         else:
             _replace_partitions(touched, self._path("hourly"), "month")
 
-    def _received(self, spark: SparkSession) -> SettlementTables:
+    def _received(self, spark: SparkSession, months: list[str]) -> SettlementTables:
+        """Stored readings of the given local delivery months only.
+
+        An hour's settlement depends on readings of that hour alone, which all
+        lie in the hour's month partition, so reading just the touched months
+        is exact and keeps a merge proportional to what it changes.
+        """
         parts = {}
         for name, empty in (("price_readings", self.tables.price_readings),
                             ("portfolio_readings", self.tables.portfolio_readings)):
             path = self._path(name)
-            parts[name] = (spark.read.parquet(path).drop("month") if _exists(spark, path)
-                           else empty.limit(0))
+            parts[name] = (spark.read.parquet(path).filter(F.col("month").isin(months)).drop("month")
+                           if _exists(spark, path) else empty.limit(0))
         return self.tables.replace(**parts)
 
     def table(self, spark: SparkSession) -> DataFrame:
