@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridsettle.config import MARKET_SERIES, PORTFOLIO_SELECTION, PRICE_SELECTION
 from gridsettle.functions.ids import extract_revision, extract_zone, series_id
+from gridsettle.functions.parsing import instant
 
 CATALOG_COLUMNS = ["id", "source_id", "name", "balance_zone", "subzone", "class", "type", "source", "unit",
                    "granularity"]
@@ -96,3 +97,22 @@ def resolve_series(portfolio_readings: DataFrame, portfolio_catalog: DataFrame,
                             ["portfolio_id", "name", "type", "balance_zone"])
     return joined.select("id", "portfolio_id", "name", "type", "balance_zone", "delivery_start", "value",
                          "published_at")
+
+
+def join_then_parse(raw: DataFrame, catalog: DataFrame, columns: list[str], time_col: str,
+                    value: Column) -> DataFrame:
+    """Join raw readings to the selected catalog rows, then parse time and value.
+
+    The catalog keeps a fraction of the series, so parsing after the join
+    saves most of the per-row text work. The parse is guarded by a catalog
+    column, which keeps Catalyst from pushing it back below the join as an
+    inferred not-null filter.
+    """
+    joined = raw.join(catalog.select("id", *columns), "id", "inner")
+    selected = F.col(columns[0]).isNotNull()
+    return joined.select(
+        "id", *columns,
+        F.when(selected, instant(time_col)).alias("delivery_start"),
+        F.when(selected, value).alias("value"),
+        "published_at",
+    )

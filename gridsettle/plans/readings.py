@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from gridsettle.config import DEFAULT_AS_OF, MARKET_TZ, PORTFOLIO_SELECTION, PRICE_SELECTION
 from gridsettle.functions.ids import price_base_name, price_revision
-from gridsettle.functions.parsing import instant
+from gridsettle.functions.parsing import decimal_comma, instant
 from gridsettle.functions.timezones import local_wall_time, utc_offset
 from gridsettle.operators import quality
-from gridsettle.operators.catalog import attach_catalog, filter_catalog, resolve_series, selected_series
+from gridsettle.operators.catalog import (
+    attach_catalog,
+    filter_catalog,
+    join_then_parse,
+    resolve_series,
+    selected_series,
+)
 from gridsettle.operators.settlement import zone_price_hours
 from gridsettle.operators.timeline import retention_window
 from gridsettle.sources.catalogs import scan_catalogs
@@ -122,7 +128,11 @@ def required_series_check(spark: SparkSession, source: str, as_of: str = DEFAULT
 
 
 def _resolved_usable(t: SettlementTables) -> DataFrame:
-    return usable(resolve_series(scan_portfolio_readings(t.portfolio_readings), t.portfolio_catalog))
+    """Usable readings of the selected portfolio series; only those series are parsed."""
+    kept = filter_catalog(t.portfolio_catalog, PORTFOLIO_SELECTION).withColumn(
+        "portfolio_id", F.col("portfolio_id").cast("bigint"))
+    return usable(join_then_parse(t.portfolio_readings, kept, ["portfolio_id", "name", "type", "balance_zone"],
+                                  "delivery_datetime", decimal_comma("value")))
 
 
 def portfolio_activity(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsettle.config import (
@@ -22,9 +22,9 @@ from gridsettle.config import (
     PRICE_SELECTION,
     REVISIONS,
 )
-from gridsettle.functions.parsing import decimal_comma, instant, instant_text_range, nan_to_null
+from gridsettle.functions.parsing import decimal_comma, instant_text_range, nan_to_null
 from gridsettle.functions.timezones import instant_literal, parse_instant_param, retention_start
-from gridsettle.operators.catalog import attach_catalog, filter_catalog
+from gridsettle.operators.catalog import attach_catalog, filter_catalog, join_then_parse
 from gridsettle.operators.revisions import current_revision
 from gridsettle.operators.settlement import align_families, portfolio_hours, price_hours, zone_price_hours
 from gridsettle.operators.timeline import hourly_index, retention_window
@@ -77,24 +77,6 @@ def _near_window(raw: DataFrame, time_col: str, params: SettlementParams) -> Dat
     return raw.filter(instant_text_range(time_col, lo, params.as_of))
 
 
-def _selected_first(raw: DataFrame, catalog: DataFrame, columns: list[str], time_col: str, value: Column) -> DataFrame:
-    """Join raw readings to the selected catalog rows, then parse time and value.
-
-    The catalog keeps a fraction of the series, so parsing after the join
-    saves most of the per-row text work. The parse is guarded by a catalog
-    column, which keeps Catalyst from pushing it back below the join as an
-    inferred not-null filter.
-    """
-    joined = raw.join(catalog.select("id", *columns), "id", "inner")
-    selected = F.col(columns[0]).isNotNull()
-    return joined.select(
-        "id", *columns,
-        F.when(selected, instant(time_col)).alias("delivery_start"),
-        F.when(selected, value).alias("value"),
-        "published_at",
-    )
-
-
 def price_readings(tables: SettlementTables, params: SettlementParams, exact: bool = True) -> DataFrame:
     """Readings of the selected price series with name and zone.
 
@@ -106,7 +88,7 @@ def price_readings(tables: SettlementTables, params: SettlementParams, exact: bo
     raw = _near_window(_published_by(tables.price_readings, params.known_at), "delivery_start", params)
     kept = filter_catalog(tables.price_catalog, params.price_rules)
     if not exact:
-        return _selected_first(raw, kept, ["name", "balance_zone"], "delivery_start", nan_to_null("value"))
+        return join_then_parse(raw, kept, ["name", "balance_zone"], "delivery_start", nan_to_null("value"))
     readings = retention_window(usable(scan_price_readings(raw)), params.as_of, tz=params.tz)
     return attach_catalog(readings, kept, ["name", "balance_zone"])
 
@@ -119,7 +101,7 @@ def portfolio_readings(tables: SettlementTables, params: SettlementParams, exact
     )
     columns = ["portfolio_id", "name", "type", "balance_zone"]
     if not exact:
-        return _selected_first(raw, kept, columns, "delivery_datetime", decimal_comma("value"))
+        return join_then_parse(raw, kept, columns, "delivery_datetime", decimal_comma("value"))
     readings = retention_window(usable(scan_portfolio_readings(raw)), params.as_of, tz=params.tz)
     return attach_catalog(readings, kept, columns)
 
