@@ -171,3 +171,8 @@ def pnl_revision_impact(spark: SparkSession, source: str) -> DataFrame:
     )
     return sums.select("portfolio_id", "balance_zone", "month_end", "pnl_current", "pnl_v0",
                        (F.col("pnl_current") - F.col("pnl_v0") + F.lit(0.0)).alias("impact"), "changed_hours")
+
+
+def deviation_attribution(spark: SparkSession, source: str) -> DataFrame:
+    """Month-on-month change of portfolio P&L per pair, split into volume and price effects."""
+    return reports.deviation_attribution(reports.imbalance_unit_cost(_settled(spark, source)))

@@ -216,3 +216,28 @@ def repriced_portfolio_pnl(hourly: DataFrame, system_col: str) -> F.Column:
         balancing_cost("kladna_odchylka_mnozstvi", system_col, price, counter)
         + balancing_cost("zaporna_odchylka_mnozstvi", system_col, price, counter)
     )
+
+
+def deviation_attribution(unit_costs: DataFrame) -> DataFrame:
+    """Month-on-month change of portfolio P&L split into a volume and a price effect.
+
+    With P&L = volume x unit cost, the change against the pair's previous month
+    with hours is (volume - previous volume) x previous unit cost, the volume
+    effect, plus volume x (unit cost - previous unit cost), the price effect.
+    The first month of a pair, and months next to one without volume, have
+    NULL effects. The window holds one pair's months.
+    """
+    by_month = Window.partitionBy(*PAIR).orderBy("month_end")
+    prev = unit_costs.select(
+        *PAIR, "month_end", "pnl", "volume", "unit_cost",
+        F.lag("pnl").over(by_month).alias("_pnl0"), F.lag("volume").over(by_month).alias("_vol0"),
+        F.lag("unit_cost").over(by_month).alias("_cost0"),
+    )
+    volume_effect = (F.col("volume") - F.col("_vol0")) * F.col("_cost0")
+    price_effect = F.col("volume") * (F.col("unit_cost") - F.col("_cost0"))
+    return prev.select(
+        *PAIR, "month_end", "pnl", F.col("_pnl0").alias("previous_pnl"),
+        without_negative_zero(F.col("pnl") - F.col("_pnl0")).alias("change"),
+        without_negative_zero(volume_effect).alias("volume_effect"),
+        without_negative_zero(price_effect).alias("price_effect"),
+    )

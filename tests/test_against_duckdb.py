@@ -26,6 +26,7 @@ CASES = [
     (jobs.hourly_panel_data, "hourly_panel_data"),
     (jobs.missing_family_hours, "missing_family_hours"),
     (jobs.pnl_revision_impact, "pnl_revision_impact"),
+    (jobs.deviation_attribution, "deviation_attribution"),
     (market.scan_revision_csv, "revision_rows"),
     (market.stamped_positional, "hourly_index"),
     (market.stamped_keyed, "hourly_index_keyed"),

@@ -162,3 +162,18 @@ def test_retention_window_bounds(spark):
                                "delivery_start timestamp")
     kept = [r[0] for r in retention_window(df, "2024-04-13 12:00:00+02:00").orderBy("delivery_start").collect()]
     assert kept == [datetime(2022, 12, 31, 23, 0), datetime(2024, 4, 13, 10, 0)]
+
+
+def test_deviation_attribution_adds_up(spark):
+    from gridsettle.operators.reports import deviation_attribution
+
+    rows = [(1, "ZN_T", date(2023, 1, 31), 100.0, 10.0, 10.0), (1, "ZN_T", date(2023, 2, 28), 180.0, 12.0, 15.0),
+            (1, "ZN_T", date(2023, 3, 31), 0.0, 0.0, None), (2, "ZN_T", date(2023, 1, 31), -5.0, 1.0, -5.0)]
+    df = spark.createDataFrame(rows, "portfolio_id long, balance_zone string, month_end date, pnl double, "
+                                     "volume double, unit_cost double")
+    got = {(r["portfolio_id"], r["month_end"]): r for r in deviation_attribution(df).collect()}
+    feb = got[(1, date(2023, 2, 28))]
+    assert (feb["change"], feb["volume_effect"], feb["price_effect"]) == (80.0, 20.0, 60.0)
+    assert feb["volume_effect"] + feb["price_effect"] == feb["change"]
+    assert got[(1, date(2023, 1, 31))]["change"] is None and got[(2, date(2023, 1, 31))]["previous_pnl"] is None
+    assert got[(1, date(2023, 3, 31))]["price_effect"] is None
