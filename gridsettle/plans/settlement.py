@@ -158,12 +158,14 @@ def settlement_parts(tables: SettlementTables, params: SettlementParams,
     """
     price_names = [n for n in PRICE_NAMES if n in params.price_rules.get("name", PRICE_NAMES)]
     volume_names = [n for n in PORTFOLIO_NAMES if n in params.portfolio_rules.get("name", PORTFOLIO_NAMES)]
-    names = price_names + volume_names if params.check_series else []
-    probed = price_readings(tables, params).unionByName(portfolio_readings(tables, params), allowMissingColumns=True)
+    probes = []
+    if params.check_series:
+        prices, volumes = price_readings(tables, params), portfolio_readings(tables, params)
+        probes = [(prices, n) for n in price_names] + [(volumes, n) for n in volume_names]
     with ThreadPoolExecutor(max_workers=8) as pool:
         zones = pool.submit(zone_bound, tables)
-        found = list(pool.map(lambda n: _series_present(probed, n), names))
-    missing = [n for n, ok in zip(names, found, strict=True) if not ok]
+        found = list(pool.map(lambda probe: _series_present(*probe), probes))
+    missing = [n for (_, n), ok in zip(probes, found, strict=True) if not ok]
     if missing:
         raise MissingSeriesError(f"no price or portfolio readings in the retention window for {missing}")
     windowed_market = market_hours(tables, params) if market is None else retention_window(market, params.as_of,
