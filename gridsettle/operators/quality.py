@@ -93,23 +93,33 @@ def required_series(readings: DataFrame, pairs: DataFrame, names: list[str] | No
 
 
 def portfolio_activity(readings: DataFrame) -> DataFrame:
-    """First and last hour, hours covered, series count and metered energy per portfolio and zone."""
+    """First and last hour, hours covered, series count and metered energy per portfolio and zone.
+
+    One scan: each reading is keyed twice, once by its hour and once by its
+    series, and a first aggregation per key collapses them map-side (hourly
+    maxima of the two meters for hour keys). A second aggregation per pair then
+    reads both kinds of rows at once, so no branch of the plan re-reads the input.
+    """
     pair = ["portfolio_id", "balance_zone"]
-    per_hour = readings.groupBy(*pair, "delivery_start").agg(
+    keys = F.explode(F.array(
+        F.struct(F.lit("hour").alias("kind"), F.col("delivery_start").alias("ts"),
+                 F.lit(None).cast("string").alias("sid")),
+        F.struct(F.lit("series").alias("kind"), F.lit(None).cast("timestamp").alias("ts"), F.col("id").alias("sid")),
+    ))
+    keyed = readings.select(*pair, "name", "value", keys.alias("k")).select(*pair, "name", "value", "k.*")
+    per_key = keyed.groupBy(*pair, "kind", "ts", "sid").agg(
         F.max(F.when(F.col("name") == "spotreba_a+b+ztraty", F.col("value"))).alias("_b2b"),
         F.max(F.when(F.col("name") == "spotreba_c", F.col("value"))).alias("_b2c"),
     )
-    hours = per_hour.groupBy(*pair).agg(
-        F.min("delivery_start").alias("first_start"),
-        F.max("delivery_start").alias("last_start"),
-        F.count(F.lit(1)).alias("hours"),
-        F.sum(F.coalesce("_b2b", F.lit(0.0)) + F.coalesce("_b2c", F.lit(0.0))).alias("metered_mwh"),
-    )
-    series = readings.groupBy(*pair, "id").agg(F.lit(1).alias("_one")).groupBy(*pair).agg(
-        F.count(F.lit(1)).alias("series")
+    hour = F.col("kind") == "hour"
+    metered = F.coalesce("_b2b", F.lit(0.0)) + F.coalesce("_b2c", F.lit(0.0))
+    return per_key.groupBy(*pair).agg(
+        F.min(F.when(hour, F.col("ts"))).alias("first_start"),
+        F.max(F.when(hour, F.col("ts"))).alias("last_start"),
+        F.count(F.when(hour, F.lit(1))).alias("hours"),
+        F.count(F.when(~hour, F.lit(1))).alias("series"),
+        F.sum(F.when(hour, metered)).alias("metered_mwh"),
     )
-    return hours.join(series, pair, "inner").select(*pair, "first_start", "last_start", "hours", "series",
-                                                    "metered_mwh")
 
 
 def active_series(readings: DataFrame, rsd: float = 0.01, tz: str = MARKET_TZ) -> DataFrame:
