@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsettle.config import MARKET_TZ, REVISIONS
-from gridsettle.operators import extract_checks
+from gridsettle.operators import extract_quality
 from gridsettle.operators.catalog import build_catalog, market_catalog
 from gridsettle.operators.reshape import unpivot_measures
 from gridsettle.operators.revisions import align_revisions, current_revision
@@ -183,9 +183,9 @@ def unpivot_extract_measures(spark: SparkSession, source: str, measures: list[st
 
 def extract_day_check(spark: SparkSession, source: str) -> DataFrame:
     """Local days of extract files whose rows do not match the day's hours."""
-    return extract_checks.extract_day_check(_typed(spark, source))
+    return extract_quality.extract_day_check(_typed(spark, source))
 
 
 def extract_position_drift(spark: SparkSession, source: str) -> DataFrame:
     """Per file, where positional and day-and-hour stamping disagree."""
-    return extract_checks.extract_position_drift(_typed(spark, source))
+    return extract_quality.extract_position_drift(_typed(spark, source))
