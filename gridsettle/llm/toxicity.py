@@ -1,9 +1,10 @@
 """A convolutional text classifier for toxicity, trained with numpy.
 
-Words are hashed to embeddings; filters of one, two and three words slide over the
-text, and the strongest answer of each filter feeds one logistic unit. Thresholds are
-set per language, as found in the text itself, and folded into the score, so that 0.5
-separates the classes in every language.
+Words are hashed to embeddings, each the sum of one for the whole word and one for its
+beginning, which inflected and compound words share. Filters of one, two and three words
+slide over the text, and the strongest answer of each filter feeds one logistic unit.
+Thresholds are set per language, as found in the text itself, and folded into the
+score, so that 0.5 separates the classes in every language.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ VOCABULARY_BITS = 16
 EMBEDDING = 12
 FILTERS = 12
 WIDTHS = (1, 2, 3)
+# Bytes of a word that count as its beginning.
+BEGINNING = 5
 EPOCHS = 6
 BATCH = 32
 RATE = 0.02
@@ -52,7 +55,7 @@ _CODES = _byte_codes()
 
 
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary indexes of all words of `texts`, and how many each text has.
+    """Vocabulary indexes of all words of `texts` and of their beginnings, and each text's number of words.
 
     A word is a run of letters; bytes beyond ASCII count as letters. All words are
     hashed at once: a running sum of codes times powers gives each word's polynomial.
@@ -66,7 +69,9 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         powers = np.cumprod(np.full(len(data), _PRIME, np.uint64))
         sums = np.cumsum(codes * powers)
         back = np.cumprod(np.full(len(data), _INVERSE, np.uint64))
-        hashes = (sums[ends - 1] - sums[starts - 1]) * back[starts] * np.uint64(0xD6E8FEB86659FD93)
+        cuts = np.column_stack([ends, np.minimum(ends, starts + BEGINNING)])
+        hashes = (sums[cuts - 1] - sums[starts - 1, None]) * back[starts, None]
+        hashes = (hashes + np.array([0, 1], np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
     texts_end = np.flatnonzero(data == 255)[1:]
     counts = np.diff(np.searchsorted(starts, texts_end), prepend=0)
     return (hashes >> np.uint64(64 - VOCABULARY_BITS)).astype(np.int32), counts
@@ -77,7 +82,7 @@ def _spaced(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     gap = max(WIDTHS)
     lengths = counts + gap
     begin = np.cumsum(lengths) - lengths
-    row = np.full(lengths.sum(), _PAD, np.int32)
+    row = np.full((lengths.sum(), 2), _PAD, np.int32)
     row[np.arange(len(words)) + np.repeat(gap * np.arange(len(counts)), counts)] = words
     return row, begin, begin + np.maximum(counts, 1)
 
@@ -108,9 +113,10 @@ class ToxicityModel:
                 spans = np.column_stack([begin, end]).ravel()
                 pooled = []
                 for taps in self.answers:
-                    answer = taps[0][row]
+                    answer = taps[0][row[:, 0]] + taps[0][row[:, 1]]
                     for offset, tap in enumerate(taps[1:], 1):
-                        answer[:-offset] += tap[row[offset:]]
+                        answer[:-offset] += tap[row[offset:, 0]]
+                        answer[:-offset] += tap[row[offset:, 1]]
                     pooled.append(np.maximum.reduceat(answer, spans, axis=0)[::2])
                 out[first:last] = np.maximum(np.concatenate(pooled, 1), 0) @ self.weight + self.bias
                 first, size = last, 0
@@ -146,7 +152,7 @@ def fit(texts: list[str], toxic: np.ndarray, languages: LanguageModel, seed: int
             batch = training[at : at + BATCH]
             embedding, *filters, weight, bias = parameters
             row, begin, end = _spaced(np.concatenate([documents[i] for i in batch]), np.array([len(documents[i]) for i in batch]))
-            vectors = embedding[row]
+            vectors = embedding[row].sum(1)
             best, pooled = [], []
             for f in filters:
                 answer = vectors @ f[0]
@@ -162,9 +168,9 @@ def fit(texts: list[str], toxic: np.ndarray, languages: LanguageModel, seed: int
             for f, places, g in zip(filters, best, back, strict=True):
                 own = np.zeros_like(f)
                 for offset in range(len(f)):
-                    seen = row[places + offset]  # (document, filter)
-                    own[offset] = np.einsum("dfe,df->ef", embedding[seen], g)
-                    np.add.at(gradients[0], seen, g[..., None] * f[offset].T)
+                    seen = row[places + offset]  # (document, filter, word or beginning)
+                    own[offset] = np.einsum("dfe,df->ef", vectors[places + offset], g)
+                    np.add.at(gradients[0], seen, (g[..., None] * f[offset].T)[:, :, None])
                 gradients.append(own)
             gradients[0][_PAD] = 0
             gradients += [features.T @ error, error.sum(keepdims=True)]
@@ -182,7 +188,7 @@ def fit(texts: list[str], toxic: np.ndarray, languages: LanguageModel, seed: int
 
 
 def _calibrate(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> None:
-    """Set the threshold of each language, and of all together, where most documents are told right."""
+    """Set the threshold of each language, and of all together, where precision and recall are best."""
     logits = model.logits(texts)
     names = np.array(model.languages.predict(texts)[0])
     for name in ["", *sorted(set(names))]:
@@ -191,11 +197,10 @@ def _calibrate(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> Non
             continue
         order = np.argsort(logits[own], kind="stable")
         x, y = logits[own][order], toxic[own][order]
-        # Errors if everything from each place on counts as toxic, classes weighing alike.
-        missed = np.concatenate([[0], np.cumsum(y)]) / max(y.sum(), 1)
-        wrong = np.concatenate([[0], np.cumsum(1 - y)]) / max((1 - y).sum(), 1)
-        errors = missed + 1 - wrong
-        places = np.flatnonzero(errors <= errors.min() + 1e-12)
+        # The harmonic mean of precision and recall, if everything from each place on counts as toxic.
+        caught = y.sum() - np.concatenate([[0], np.cumsum(y)])
+        quality = 2 * caught / np.maximum(y.sum() + len(y) - np.arange(len(y) + 1), 1)
+        places = np.flatnonzero(quality >= quality.max() - 1e-12)
         edges = np.concatenate([[x[0] - 1], (x[1:] + x[:-1]) / 2, [x[-1] + 1]])
         model.thresholds[name] = float(edges[places[len(places) // 2]])
 
