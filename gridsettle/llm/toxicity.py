@@ -140,8 +140,7 @@ def fit(texts: list[str], toxic: np.ndarray, languages: LanguageModel, seed: int
     parameters[0][_PAD] = 0
     mean = [np.zeros_like(p) for p in parameters]
     square = [np.zeros_like(p) for p in parameters]
-    words, counts = hashed_words(texts)
-    documents = np.split(words, np.cumsum(counts)[:-1]) if texts else []
+    documents = [hashed_words([text])[0] for text in texts]
     held_back = rng.random(len(texts)) < CALIBRATION_SHARE
     training = np.flatnonzero(~held_back)
     balance = np.where(toxic > 0, 0.5 / max(toxic[training].mean(), 1e-3), 0.5 / max(1 - toxic[training].mean(), 1e-3)) if len(training) else toxic
