@@ -13,7 +13,7 @@ MARKET_TZ = "Europe/Prague"
 DEFAULT_AS_OF = "2024-03-31 23:00:00+02:00"
 
 # Default cutoff of point-in-time settlement (published_at <= known_at).
-DEFAULT_KNOWN_AT = "2023-07-01 00:00:00+00:00"
+DEFAULT_KNOWN_AT = "2024-03-31 12:00:00+00:00"
 
 # Default inclusive range of the hourly chart data.
 DEFAULT_DT_FROM = "2023-01-01 00:00:00+01:00"

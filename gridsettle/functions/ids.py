@@ -11,14 +11,15 @@ from gridsettle.config import SERIES_ID_ATTRIBUTES
 EXTRACT_FILE_PATTERN = r"^sysimb_([a-z0-9]+)_v([0-9]+)[.]csv$"
 
 
-def series_id(attributes: list[str] | None = None) -> Column:
-    """Lower-case hex MD5 of the attributes joined without separator.
+def series_id(attributes: dict[str, Column] | None = None) -> Column:
+    """Lower-case hex MD5 of a series' attributes, joined without separator.
 
-    NULL attributes count as empty text, so an empty `class` read back from CSV
-    hashes like the empty string it was written as.
+    By default each attribute is the column of its name. NULL attributes count as
+    empty text, so an empty `class` read back from CSV hashes like the empty string
+    it was written as.
     """
-    cols = [F.coalesce(F.col(a), F.lit("")) for a in (attributes or SERIES_ID_ATTRIBUTES)]
-    return F.md5(F.concat_ws("", *cols))
+    values = attributes or {a: F.col(a) for a in SERIES_ID_ATTRIBUTES}
+    return F.md5(F.concat_ws("", *[F.coalesce(values[a], F.lit("")) for a in SERIES_ID_ATTRIBUTES]))
 
 
 def extract_zone(file_name: Column | str) -> Column:
@@ -35,15 +36,6 @@ def extract_revision(file_name: Column | str) -> Column:
     return F.when(f.rlike(EXTRACT_FILE_PATTERN), F.concat(F.lit("V"), number)).otherwise(f)
 
 
-def revision_rank(revision: Column | str, order: list[str]) -> Column:
-    """Position of `revision` in the precedence list `order`, NULL when absent."""
-    r = F.col(revision) if isinstance(revision, str) else revision
-    expr = F.lit(None).cast("int")
-    for i, name in enumerate(order):
-        expr = F.when(r == name, F.lit(i)).otherwise(expr)
-    return expr
-
-
 def price_revision(name: Column | str) -> Column:
     """Revision suffix V0, V1 or V2 of a price series name, NULL for final series."""
     n = F.col(name) if isinstance(name, str) else name

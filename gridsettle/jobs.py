@@ -3,7 +3,8 @@
 Every function takes a SparkSession and the folder that holds the Parquet
 tables (`imbalance_extracts`, `price_catalog`, `price_readings`,
 `portfolio_catalog`, `portfolio_readings`), plus optional parameters with the
-standard defaults, and returns a lazy DataFrame.
+standard defaults, and returns a DataFrame. Settlement first runs a job that checks
+whether every needed series has readings; the rest is lazy.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsettle import duckdb_sql
-from gridsettle.config import DEFAULT_DT_FROM, DEFAULT_DT_TO, DEFAULT_KNOWN_AT
+from gridsettle.config import DEFAULT_AS_OF, DEFAULT_DT_FROM, DEFAULT_DT_TO, DEFAULT_KNOWN_AT
 from gridsettle.operators import reports
 from gridsettle.operators.timeline import retention_window, slice_time_range
 from gridsettle.plans.settlement import SettlementParams, aligned_hours
@@ -24,36 +25,36 @@ def _settled(spark: SparkSession, source: str, params: SettlementParams | None =
     return settle(SettlementTables.load(spark, source), params)
 
 
-def hourly_settlement(spark: SparkSession, source: str, as_of: str | None = None) -> DataFrame:
+def hourly_settlement(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Hourly deviation and balancing P&L per portfolio and zone."""
-    params = SettlementParams() if as_of is None else SettlementParams(as_of=as_of)
-    return _settled(spark, source, params)
+    return _settled(spark, source, SettlementParams(as_of=as_of))
 
 
-def align_families(spark: SparkSession, source: str) -> DataFrame:
+def align_families(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The aligned hourly inputs of settlement, before pricing."""
-    return aligned_hours(SettlementTables.load(spark, source))
+    return aligned_hours(SettlementTables.load(spark, source), SettlementParams(as_of=as_of))
 
 
-def settlement_as_known_at(spark: SparkSession, source: str, known_at: str = DEFAULT_KNOWN_AT) -> DataFrame:
+def settlement_as_known_at(spark: SparkSession, source: str, known_at: str = DEFAULT_KNOWN_AT,
+                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Hourly settlement from the price and portfolio readings published up to `known_at`.
 
-    A series not yet published at the cutoff is a normal state of knowledge, not
-    an error, so the required-series check is off: such hours are simply absent.
+    A series not yet published at the cutoff is merely missing from its hours. One
+    without any reading in the window, whenever published, is an error as usual.
     """
-    return _settled(spark, source, SettlementParams(known_at=known_at, check_series=False))
+    return _settled(spark, source, SettlementParams(as_of=as_of, known_at=known_at))
 
 
-# DuckDB statement of point-in-time settlement with the default cutoff, 2023-07-01 00:00 UTC.
+# DuckDB statement of point-in-time settlement with the default cutoff, 2024-03-31 12:00 UTC.
 SETTLEMENT_AS_KNOWN_AT_SQL = duckdb_sql.with_tables(duckdb_sql.statement("hourly_settlement"), {
-    "price_readings": "SELECT * FROM price_readings WHERE published_at <= TIMESTAMPTZ '2023-07-01 00:00:00+00:00'",
-    "portfolio_readings": "SELECT * FROM portfolio_readings WHERE published_at <= TIMESTAMPTZ '2023-07-01 00:00:00+00:00'",
+    "price_readings": "SELECT * FROM price_readings WHERE published_at <= TIMESTAMPTZ '2024-03-31 12:00:00+00:00'",
+    "portfolio_readings": "SELECT * FROM portfolio_readings WHERE published_at <= TIMESTAMPTZ '2024-03-31 12:00:00+00:00'",
 })
 
 
-def monthly_pnl(spark: SparkSession, source: str) -> DataFrame:
+def monthly_pnl(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Balancing P&L per portfolio, zone and local month, empty months as 0."""
-    return reports.monthly_pnl(_settled(spark, source))
+    return reports.monthly_pnl(hourly_settlement(spark, source, as_of))
 
 
 def zone_monthly_pnl(spark: SparkSession, source: str) -> DataFrame:
@@ -61,9 +62,10 @@ def zone_monthly_pnl(spark: SparkSession, source: str) -> DataFrame:
     return reports.zone_monthly_pnl(_settled(spark, source))
 
 
-def monthly_chart_data(spark: SparkSession, source: str, column: str = "pnl_balancing_portfolio") -> DataFrame:
+def monthly_chart_data(spark: SparkSession, source: str, column: str = "pnl_balancing_portfolio",
+                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One monthly P&L column as chart rows."""
-    return reports.monthly_chart_data(reports.monthly_pnl(_settled(spark, source)), column)
+    return reports.monthly_chart_data(monthly_pnl(spark, source, as_of), column)
 
 
 def daily_pnl(spark: SparkSession, source: str) -> DataFrame:
@@ -133,15 +135,15 @@ def hourly_panel_data(spark: SparkSession, source: str, dt_from: str = DEFAULT_D
     return reports.hourly_panel_data(slice_time_range(_settled(spark, source), dt_from, dt_to), panels)
 
 
-def missing_family_hours(spark: SparkSession, source: str) -> DataFrame:
+def missing_family_hours(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Portfolio hours that settlement drops for lack of a system imbalance or any price, per month."""
     from gridsettle.plans.settlement import settlement_parts
 
-    parts = settlement_parts(SettlementTables.load(spark, source), SettlementParams())
+    parts = settlement_parts(SettlementTables.load(spark, source), SettlementParams(as_of=as_of))
     key = ["balance_zone", "delivery_start"]
     market = parts.market.select(*key, F.lit(True).alias("_market"))
     prices = parts.prices.select(*key, F.lit(True).alias("_price"))
-    hours = retention_window(parts.portfolio.filter(F.col("delivery_start").isNotNull()), SettlementParams().as_of)
+    hours = retention_window(parts.portfolio.filter(F.col("delivery_start").isNotNull()), as_of)
     candidates = hours.select("portfolio_id", *key).join(market, key, "left").join(prices, key, "left")
     no_market, no_price = F.col("_market").isNull(), F.col("_price").isNull()
     return reports.with_month_end(candidates).groupBy("portfolio_id", "balance_zone", "month_end").agg(

@@ -15,20 +15,21 @@ CATALOG_COLUMNS = ["id", "source_id", "name", "balance_zone", "subzone", "class"
                    "granularity"]
 
 
+def _market_attributes() -> dict[str, Column]:
+    """Attributes of a system imbalance series, from its balance_zone and type."""
+    constant = {k: F.lit(v) for k, v in MARKET_SERIES.items()}
+    return constant | {c: F.col(c) for c in ("balance_zone", "type")} | {"subzone": F.col("balance_zone")}
+
+
+def market_series_id() -> Column:
+    """The id of the system imbalance series of a row's balance_zone and type."""
+    return series_id(_market_attributes())
+
+
 def market_catalog(zone_types: DataFrame) -> DataFrame:
     """Catalog rows of system imbalance series for (balance_zone, type) pairs."""
-    with_attrs = zone_types.select(
-        F.lit(MARKET_SERIES["source_id"]).alias("source_id"),
-        F.lit(MARKET_SERIES["name"]).alias("name"),
-        "balance_zone",
-        F.col("balance_zone").alias("subzone"),
-        F.lit(MARKET_SERIES["class"]).alias("class"),
-        "type",
-        F.lit(MARKET_SERIES["source"]).alias("source"),
-        F.lit(MARKET_SERIES["unit"]).alias("unit"),
-        F.lit(MARKET_SERIES["granularity"]).alias("granularity"),
-    )
-    return with_attrs.withColumn("id", series_id()).select(*CATALOG_COLUMNS)
+    attributes = _market_attributes() | {"id": market_series_id()}
+    return zone_types.select(*[attributes[c].alias(c) for c in CATALOG_COLUMNS])
 
 
 def build_catalog(extracts: DataFrame) -> DataFrame:

@@ -17,14 +17,6 @@ def with_month_end(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     return hourly.withColumn("month_end", local_month_end("delivery_start", tz))
 
 
-def month_spine(groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Every month_end from each group's first to its last month, as (keys, month_end)."""
-    bounds = groups.groupBy(*keys).agg(F.min("month_end").alias("_first"), F.max("month_end").alias("_last"))
-    months = F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH"))
-    starts = bounds.select(*keys, F.explode(months).alias("_start"))
-    return starts.select(*keys, F.last_day("_start").alias("month_end"))
-
-
 def fill_months(sums: DataFrame, keys: list[str], zero_cols: list[str]) -> DataFrame:
     """Monthly rows with the empty months between each group's first and last month added as 0.
 

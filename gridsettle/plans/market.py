@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridsettle.config import MARKET_TZ, REVISIONS
 from gridsettle.operators import extract_quality
-from gridsettle.operators.catalog import build_catalog, market_catalog
+from gridsettle.operators.catalog import build_catalog, market_catalog, market_series_id
 from gridsettle.operators.reshape import unpivot_measures
 from gridsettle.operators.revisions import align_revisions, current_revision
 from gridsettle.functions.timezones import local_midnight, local_month_end, plus_hours
@@ -131,10 +131,7 @@ def market_readings(typed: DataFrame, order: list[str] | None = None, tz: str =
         "balance_zone", F.lit("current").alias("type"), "delivery_start", F.col("system_imbalance").alias("value")
     )
     rows = revisions.unionByName(current)
-    ids = market_catalog(rows.select("balance_zone", "type").distinct()).select("id", "balance_zone", "type")
-    return rows.join(ids, ["balance_zone", "type"], "inner").select(
-        "id", "balance_zone", "type", "delivery_start", "value"
-    )
+    return rows.select(market_series_id().alias("id"), "balance_zone", "type", "delivery_start", "value")
 
 
 def prepare_market_data(typed: DataFrame, out_dir: str, tz: str = MARKET_TZ) -> tuple[str, str]:
@@ -158,14 +155,8 @@ def prepare_market_data(typed: DataFrame, out_dir: str, tz: str = MARKET_TZ) ->
 
 
 def prepare_market_data_job(spark: SparkSession, source: str) -> DataFrame:
-    """Prepare the market tables in a fresh folder, twice, and return the stored readings.
-
-    The second run over the same folder shows that a rerun replaces the output.
-    """
-    out = new_run_dir(spark, "market")
-    typed = _typed(spark, source)
-    prepare_market_data(typed, out)
-    _, readings_path = prepare_market_data(typed, out)
+    """Prepare the market tables in a fresh folder and return the stored readings."""
+    _, readings_path = prepare_market_data(_typed(spark, source), new_run_dir(spark, "market"))
     return spark.read.parquet(readings_path)
 
 

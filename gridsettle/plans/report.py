@@ -54,22 +54,18 @@ def settlement_report(tables: SettlementTables, out_dir: str, params: Settlement
 
 
 def settlement_report_job(spark: SparkSession, source: str) -> DataFrame:
-    """Run the settlement report twice into one fresh folder and return the stored monthly P&L."""
-    tables = SettlementTables.load(spark, source)
-    out = new_run_dir(spark, "report")
-    settlement_report(tables, out)
-    paths = settlement_report(tables, out)
+    """Run the settlement report into a fresh folder and return the stored monthly P&L."""
+    paths = settlement_report(SettlementTables.load(spark, source), new_run_dir(spark, "report"))
     return spark.read.parquet(paths.monthly)
 
 
 def sink_csv_job(spark: SparkSession, source: str) -> DataFrame:
-    """Write the prepared market tables as text twice into one folder and return the written reading lines."""
+    """Write the prepared market tables as text and return the written reading lines."""
     from gridsettle.sources.csv_text import READING_HEADER, read_text_lines, write_market_csv
 
     tables = SettlementTables.load(spark, source)
     out = new_run_dir(spark, "market-csv")
     catalog_path, readings_path = prepare_market_data(scan_revision_extracts(tables.extracts), f"{out}/parquet")
     catalog, readings = spark.read.parquet(catalog_path), spark.read.parquet(readings_path)
-    write_market_csv(catalog, readings, out)
     _, text_path = write_market_csv(catalog, readings, out)
     return read_text_lines(spark, text_path, READING_HEADER)

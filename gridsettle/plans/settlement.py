@@ -7,8 +7,7 @@ families on the hour, fill what is missing with 0 and price the deviations.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from gridsettle.config import (
 )
 from gridsettle.functions.parsing import decimal_comma, instant_text_range, nan_to_null
 from gridsettle.functions.timezones import instant_literal, parse_instant_param, retention_start
-from gridsettle.operators.catalog import attach_catalog, filter_catalog, join_then_parse
+from gridsettle.operators.catalog import filter_catalog, join_then_parse
 from gridsettle.operators.revisions import current_revision
 from gridsettle.operators.settlement import align_families, portfolio_hours, price_hours, zone_price_hours
 from gridsettle.operators.timeline import hourly_index, retention_window
@@ -49,9 +48,6 @@ class SettlementParams:
     portfolio_rules: dict = field(default_factory=lambda: dict(PORTFOLIO_SELECTION))
     check_series: bool = True
 
-    def with_(self, **changes) -> "SettlementParams":
-        return replace(self, **changes)
-
     def window_hours(self) -> int:
         """Number of hours in the retention window, an upper bound of hours per zone."""
         lo = retention_start(self.as_of, self.tz)
@@ -77,60 +73,55 @@ def _near_window(raw: DataFrame, time_col: str, params: SettlementParams) -> Dat
     return raw.filter(instant_text_range(time_col, lo, params.as_of))
 
 
-def price_readings(tables: SettlementTables, params: SettlementParams, exact: bool = True) -> DataFrame:
+def price_readings(tables: SettlementTables, params: SettlementParams) -> DataFrame:
     """Readings of the selected price series with name and zone.
 
-    With `exact`, only usable readings inside the window are kept. Otherwise
-    rows are only cut by a cheap text range around the window before parsing,
-    and only readings of selected series are parsed; settlement then applies
-    the exact window through the windowed market hours.
+    Rows are cut by a cheap text range around the window before parsing, and only
+    readings of selected series are parsed; settlement applies the exact window
+    through the windowed market hours.
     """
     raw = _near_window(_published_by(tables.price_readings, params.known_at), "delivery_start", params)
     kept = filter_catalog(tables.price_catalog, params.price_rules)
-    if not exact:
-        return join_then_parse(raw, kept, ["name", "balance_zone"], "delivery_start", nan_to_null("value"))
-    readings = retention_window(usable(scan_price_readings(raw)), params.as_of, tz=params.tz)
-    return attach_catalog(readings, kept, ["name", "balance_zone"])
+    return join_then_parse(raw, kept, ["name", "balance_zone"], "delivery_start", nan_to_null("value"))
 
 
-def portfolio_readings(tables: SettlementTables, params: SettlementParams, exact: bool = True) -> DataFrame:
-    """Readings of the selected portfolio series with catalog attributes; `exact` as for prices."""
+def portfolio_readings(tables: SettlementTables, params: SettlementParams) -> DataFrame:
+    """Readings of the selected portfolio series with catalog attributes, cut and parsed as prices are."""
     raw = _near_window(_published_by(tables.portfolio_readings, params.known_at), "delivery_datetime", params)
     kept = filter_catalog(tables.portfolio_catalog, params.portfolio_rules).withColumn(
         "portfolio_id", F.col("portfolio_id").cast("bigint")
     )
     columns = ["portfolio_id", "name", "type", "balance_zone"]
-    if not exact:
-        return join_then_parse(raw, kept, columns, "delivery_datetime", decimal_comma("value"))
-    readings = retention_window(usable(scan_portfolio_readings(raw)), params.as_of, tz=params.tz)
-    return attach_catalog(readings, kept, columns)
-
+    return join_then_parse(raw, kept, columns, "delivery_datetime", decimal_comma("value"))
 
-def _series_present(readings: DataFrame, name: str) -> bool:
-    return bool(readings.filter(F.col("name") == name).select("name").take(1))
 
+def require_series(tables: SettlementTables, params: SettlementParams) -> None:
+    """Fail unless every selected series name has a usable reading in the window, whenever published.
 
-def require_series(readings: DataFrame, names: list[str], family: str) -> None:
-    """Fail unless every name has at least one reading.
-
-    Each probe is a `take(1)`, which scans partitions incrementally and stops
-    at the first match, so a present series costs a partition or two, not a
-    full scan. The probes run as concurrent jobs.
+    Each table of readings is scanned once and reduced to its distinct ids before
+    the shuffle, so only a row per series meets the catalogs.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(len(names), 8))) as pool:
-        found = list(pool.map(lambda n: _series_present(readings, n), names))
-    missing = [n for n, ok in zip(names, found, strict=True) if not ok]
-    if missing:
-        raise MissingSeriesError(f"no {family} readings in the retention window for {missing}")
-
+    prices = _near_window(tables.price_readings, "delivery_start", params)
+    volumes = _near_window(tables.portfolio_readings, "delivery_datetime", params)
+    families = [
+        (scan_price_readings(prices), filter_catalog(tables.price_catalog, params.price_rules)),
+        (scan_portfolio_readings(volumes), filter_catalog(tables.portfolio_catalog, params.portfolio_rules)),
+    ]
+    named = [
+        retention_window(usable(readings), params.as_of, tz=params.tz).select("id").distinct()
+        .join(catalog.select("id", "name"), "id").select("name")
+        for readings, catalog in families
+    ]
+    found = {row["name"] for row in named[0].unionByName(named[1]).distinct().collect()}
+    needed = [n for n in PRICE_NAMES if n in params.price_rules.get("name", PRICE_NAMES)]
+    needed += [n for n in PORTFOLIO_NAMES if n in params.portfolio_rules.get("name", PORTFOLIO_NAMES)]
+    if missing := [n for n in needed if n not in found]:
+        raise MissingSeriesError(f"no price or portfolio readings in the retention window for {missing}")
 
-def zone_bound(tables: SettlementTables) -> int:
-    """An upper bound of the balance zones with prices: the row count of the price catalog.
 
-    Every zone with prices has at least one catalog row, and a plain count of a
-    Parquet table is answered from its footers without reading rows.
-    """
-    return tables.price_catalog.count()
+def zone_count(tables: SettlementTables) -> int:
+    """How many balance zones have prices, from the small price catalog."""
+    return tables.price_catalog.select("balance_zone").distinct().count()
 
 
 @dataclass(frozen=True)
@@ -156,25 +147,15 @@ def settlement_parts(tables: SettlementTables, params: SettlementParams,
     `market` may hold a stored current system imbalance (balance_zone,
     delivery_start, system_imbalance); by default it is derived from the extracts.
     """
-    price_names = [n for n in PRICE_NAMES if n in params.price_rules.get("name", PRICE_NAMES)]
-    volume_names = [n for n in PORTFOLIO_NAMES if n in params.portfolio_rules.get("name", PORTFOLIO_NAMES)]
-    probes = []
     if params.check_series:
-        prices, volumes = price_readings(tables, params), portfolio_readings(tables, params)
-        probes = [(prices, n) for n in price_names] + [(volumes, n) for n in volume_names]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        zones = pool.submit(zone_bound, tables)
-        found = list(pool.map(lambda probe: _series_present(*probe), probes))
-    missing = [n for (_, n), ok in zip(probes, found, strict=True) if not ok]
-    if missing:
-        raise MissingSeriesError(f"no price or portfolio readings in the retention window for {missing}")
+        require_series(tables, params)
     windowed_market = market_hours(tables, params) if market is None else retention_window(market, params.as_of,
                                                                                            tz=params.tz)
     return SettlementParts(
         market=windowed_market,
-        prices=zone_price_hours(price_readings(tables, params, exact=False)),
-        portfolio=portfolio_hours(portfolio_readings(tables, params, exact=False)),
-        zone_hours_bound=max(zones.result(), 1) * params.window_hours(),
+        prices=zone_price_hours(price_readings(tables, params)),
+        portfolio=portfolio_hours(portfolio_readings(tables, params)),
+        zone_hours_bound=max(zone_count(tables), 1) * params.window_hours(),
     )
 
 

@@ -11,6 +11,7 @@ merge idempotent: merging the same batch again rewrites the same rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,17 +81,28 @@ class CurrentRevisionStore:
         return spark.read.parquet(self.current_path).select("balance_zone", "delivery_start", "system_imbalance")
 
 
+def _not_among(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of `batch` that `known` lacks; nulls equal nulls, and repeats count once."""
+    old = known.select(*[F.col(c).alias(f"_known_{c}") for c in batch.columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in batch.columns])
+    return batch.dropDuplicates().join(old, same, "left_anti")
+
+
+# The time column of each table of readings.
+READING_TIMES = {"price_readings": "delivery_start", "portfolio_readings": "delivery_datetime"}
+
+
 @dataclass(frozen=True)
 class SettlementStore:
     """The hourly settlement table kept under `root`, partitioned by local month.
 
-    `root/price_readings` and `root/portfolio_readings` hold every raw reading
-    received (partitioned by local delivery month); `root/hourly` is the
-    settlement. Catalogs and extracts are static inputs. A merge recomputes the
-    months that the batch touches and replaces them, so an hour whose inputs
-    changed is inserted or replaced, and one that stops qualifying disappears
-    with its rewritten month. Batches only add readings, and an hour qualifies
-    by having readings, so a month can lose hours but never all of them.
+    `tables` holds the catalogs and extracts known at the start. `root` holds a folder
+    for all rows received of each table, readings partitioned by local delivery month,
+    and `root/hourly`, the settlement. New readings recompute the months they touch;
+    new extract or catalog rows can move any hour, so they recompute every month. A
+    recomputed month is replaced as a whole: its hours are inserted, replaced, or gone
+    if they no longer qualify. Each month also holds one row without a
+    `delivery_start`, so that a month left without hours is replaced too.
     """
 
     root: str
@@ -100,53 +112,61 @@ class SettlementStore:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def merge(self, prices: DataFrame | None = None, portfolio: DataFrame | None = None) -> None:
-        """Merge batches of raw price and portfolio readings."""
+    def _received(self, name: str) -> DataFrame:
+        """All rows of a table so far; readings carry their month."""
+        start = getattr(self.tables, name)
+        spark = start.sparkSession
+        if name in READING_TIMES:
+            start = start.limit(0).withColumn("month", F.lit("none"))
+        if not _exists(spark, self._path(name)):
+            return start
+        # The schema is given because a table without rows has no files to take it from.
+        rows = spark.read.schema(start.schema).parquet(self._path(name))
+        return rows if name in READING_TIMES else start.unionByName(rows)
+
+    def merge(self, prices: DataFrame | None = None, portfolio: DataFrame | None = None,
+              extracts: DataFrame | None = None, price_catalog: DataFrame | None = None,
+              portfolio_catalog: DataFrame | None = None) -> None:
+        """Merge batches of new raw rows of any input table; rows already received add nothing."""
         spark = self.tables.extracts.sparkSession
         months: set[str] = set()
-        for name, batch, time_col in (("price_readings", prices, "delivery_start"),
-                                      ("portfolio_readings", portfolio, "delivery_datetime")):
-            if batch is None:
-                continue
-            tagged = batch.withColumn("month", F.coalesce(
-                local_month_end(instant(time_col), self.params.tz).cast("string"), F.lit("none")))
-            key = batch.columns
-            fresh = tagged.dropDuplicates(key)
-            path = self._path(name)
-            if _exists(spark, path):
-                fresh = fresh.join(spark.read.parquet(path).select(*key), key, "left_anti")
-            fresh.write.mode("append").partitionBy("month").parquet(path)
-            months |= {r[0] for r in tagged.select("month").distinct().collect()}
+        for name, batch in (("price_readings", prices), ("portfolio_readings", portfolio)):
+            if batch is not None:
+                month = local_month_end(instant(READING_TIMES[name]), self.params.tz).cast("string")
+                tagged = batch.withColumn("month", F.coalesce(month, F.lit("none"))).persist()
+                touched = {r[0] for r in tagged.select("month").distinct().collect()}
+                known = self._received(name).filter(F.col("month").isin(*touched))
+                _not_among(tagged, known).write.mode("append").partitionBy("month").parquet(self._path(name))
+                tagged.unpersist()
+                months |= touched
+        others = {"extracts": extracts, "price_catalog": price_catalog, "portfolio_catalog": portfolio_catalog}
+        for name, batch in others.items():
+            if batch is not None:
+                _not_among(batch, self._received(name)).write.mode("append").parquet(self._path(name))
+                for readings in READING_TIMES:
+                    months |= {r[0] for r in self._received(readings).select("month").distinct().collect()}
         months.discard("none")
-        if not months:
-            return
-        received = self._received(spark, sorted(months))
-        hourly = hourly_settlement(received, self.params)
-        month = local_month_end("delivery_start", self.params.tz).cast("string")
-        touched = hourly.withColumn("month", month).filter(F.col("month").isin(sorted(months)))
-        if not _exists(spark, self._path("hourly")):
-            touched.write.mode("overwrite").partitionBy("month").parquet(self._path("hourly"))
-        else:
-            _replace_partitions(touched, self._path("hourly"), "month")
-
-    def _received(self, spark: SparkSession, months: list[str]) -> SettlementTables:
-        """Stored readings of the given local delivery months only.
-
-        An hour's settlement depends on readings of that hour alone, which all
-        lie in the hour's month partition, so reading just the touched months
-        is exact and keeps a merge proportional to what it changes.
+        if months:
+            self._settle(spark, sorted(months))
+
+    def _settle(self, spark: SparkSession, months: list[str]) -> None:
+        """Recompute and replace the given months.
+
+        An hour depends on readings of that hour alone, which all lie in its month, so
+        only the readings of these months are read.
         """
-        parts = {}
-        for name, empty in (("price_readings", self.tables.price_readings),
-                            ("portfolio_readings", self.tables.portfolio_readings)):
-            path = self._path(name)
-            parts[name] = (spark.read.parquet(path).filter(F.col("month").isin(months)).drop("month")
-                           if _exists(spark, path) else empty.limit(0))
-        return self.tables.replace(**parts)
+        received = {name: self._received(name) for name in SettlementTables.__dataclass_fields__}
+        for name in READING_TIMES:
+            received[name] = received[name].filter(F.col("month").isin(months)).drop("month")
+        hourly = hourly_settlement(SettlementTables(**received), self.params)
+        month = local_month_end("delivery_start", self.params.tz).cast("string")
+        hours = hourly.withColumn("month", month).filter(F.col("month").isin(months))
+        marks = spark.createDataFrame([(m,) for m in months], "month string")
+        _replace_partitions(hours.unionByName(marks, allowMissingColumns=True), self._path("hourly"), "month")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The stored hourly settlement, without the partition column."""
-        return spark.read.parquet(self._path("hourly")).drop("month")
+        return spark.read.parquet(self._path("hourly")).filter(F.col("delivery_start").isNotNull()).drop("month")
 
 
 def current_revision_upsert(spark: SparkSession, source: str, order: tuple[str, ...] = ("V2", "V0", "V1")) -> DataFrame:

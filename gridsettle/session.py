@@ -1,4 +1,4 @@
-"""Session-level helpers: shared storage, checked broadcasts and lineage cuts."""
+"""Session-level helpers: shared storage and checked broadcasts."""
 
 from __future__ import annotations
 
@@ -23,31 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `spark.checkpoint.dir` the RDD checkpoint folder when none is set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/gridsettle/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize `df` reliably in the checkpoint folder and continue from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` when a count shows at most `limit` rows, else leave it to a shuffle join.
-
-    Meant for dimension tables such as catalogs, whose count is cheap.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def broadcast_if_bounded(df: DataFrame, bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` when a known upper bound of its row count is within `limit`."""
     return F.broadcast(df) if bound <= limit else df

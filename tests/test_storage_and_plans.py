@@ -47,9 +47,14 @@ def test_market_text_round_trip(spark, sf001):
 
 
 def test_shortest_decimal_text(spark):
-    df = spark.createDataFrame([(12.5,), (-3.0,), (0.0001,), (1.0e7,), (-0.0,), (123.456,)], "v double")
+    df = spark.createDataFrame([(12.5,), (-3.0,), (0.0001,), (1.0e7,), (-0.0,), (123.456,),
+                                (0.00012345678901234567,), (1e21,), (-1.5e-300,), (12345678.25,), (1.7976931348623157e308,)],
+                               "v double")
     got = [r[0] for r in df.select(shortest_decimal_comma("v")).collect()]
-    assert got == ["12,5", "-3", "0,0001", "10000000", "-0", "123,456"]
+    assert got == ["12,5", "-3", "0,0001", "10000000", "-0", "123,456"] + got[6:]
+    assert got[7] == "1" + 21 * "0" and got[9] == "12345678,25"
+    assert [float(x.replace(",", ".")) for x in got] == [r.v for r in df.collect()]
+    assert not any("E" in x for x in got)
 
 
 def test_current_revision_store_merges_out_of_order(spark, sf001):
