@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from gridsettle import duckdb_sql
 from gridsettle.config import DEFAULT_AS_OF, DEFAULT_DT_FROM, DEFAULT_DT_TO, DEFAULT_KNOWN_AT
-from gridsettle.operators import reports
+from gridsettle.operators import forecast, reports
 from gridsettle.operators.timeline import retention_window, slice_time_range
-from gridsettle.plans.settlement import SettlementParams, aligned_hours
+from gridsettle.plans.readings import resolved_usable
+from gridsettle.plans.settlement import SettlementParams, aligned_hours, day_ahead_prices
 from gridsettle.plans.settlement import hourly_settlement as settle
+from gridsettle.session import broadcast_if_bounded
 from gridsettle.sources.tables import SettlementTables
 
 
@@ -178,3 +180,14 @@ def pnl_revision_impact(spark: SparkSession, source: str) -> DataFrame:
 def deviation_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Month-on-month change of portfolio P&L per pair, split into volume and price effects."""
     return reports.deviation_attribution(reports.imbalance_unit_cost(_settled(spark, source)))
+
+
+def forecast_settlement_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Balancing P&L over held-out weeks with the learned forecast instead of the supplied one."""
+    return forecast.settlement_impact(_settled(spark, source), resolved_usable(SettlementTables.load(spark, source)))
+
+
+def spot_purchase_cost(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly day-ahead cost of each segment's forecast volume, beside its balancing P&L."""
+    prices, most_rows = day_ahead_prices(SettlementTables.load(spark, source), SettlementParams())
+    return reports.spot_purchase_cost(_settled(spark, source), broadcast_if_bounded(prices, most_rows))

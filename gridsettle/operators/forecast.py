@@ -1,19 +1,18 @@
-"""Hourly metered-volume forecasts per portfolio segment, learned from the portfolio's own history.
+"""Forecasts of metered volume per portfolio segment: a learned one, and how good supplied ones were.
 
-The model is a seasonal profile: the mean metered volume per local day type
-(weekday, Saturday, Sunday) and clock hour, scaled by the ratio of the recent
-level to the profile's level. Everything is grouped aggregation and joins on
-small per-portfolio tables, so training and scoring scale with the number of
-portfolios; no group of raw rows is ever gathered in one place.
+The learned forecast of an hour is the median of the metered volumes one to four
+weeks earlier, as far as they were published before the hour's local day began. It
+needs no forecast from outside, and one odd week does not move it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsettle.config import MARKET_TZ, SEGMENTS
-from gridsettle.functions.timezones import local_wall_time
+from gridsettle.functions.pricing import balancing_cost, without_negative_zero
+from gridsettle.functions.timezones import local_date, plus_hours
 
 # Metered and forecast series of each segment.
 SEGMENT_SERIES = {
@@ -22,78 +21,130 @@ SEGMENT_SERIES = {
     "prod": ("vyroba_a+b+c", "vspot_b2b_prod"),
 }
 PAIR = ["portfolio_id", "balance_zone"]
-SEASON = ["day_type", "hour_of_day"]
+WEEK_HOURS = 7 * 24
+WEEKS = 4
+HELD_OUT_HOURS = 4 * WEEK_HOURS
+LEAD_DAYS = 10
 
 
-def segment_hours(readings: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
-    """Hourly metered volume and supplied forecast per pair and segment, with local season keys.
+def _segment_of(series: int) -> Column:
+    """Segment of the column `name`; `series` 0 looks at meters, 1 at forecasts."""
+    pairs = [F.lit(x) for segment, names in SEGMENT_SERIES.items() for x in (names[series], segment)]
+    return F.create_map(*pairs)[F.col("name")]
+
+
+def held_out(hours: DataFrame) -> DataFrame:
+    """The last four weeks of rows of each pair, or the last half of a history under eight weeks."""
+    n = F.count(F.lit(1)).over(Window.partitionBy(*PAIR))
+    place = F.row_number().over(Window.partitionBy(*PAIR).orderBy(F.desc("delivery_start")))
+    tested = F.when(F.col("_n") >= 2 * HELD_OUT_HOURS, HELD_OUT_HOURS).otherwise(F.floor(F.col("_n") / 2))
+    return hours.withColumns({"_n": n, "_place": place}).filter(F.col("_place") <= tested).drop("_n", "_place")
+
+
+def learned_volumes(hours: DataFrame, readings: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
+    """Add `learned`, the forecast volume, to `hours` (portfolio_id, balance_zone, segment, delivery_start).
 
     `readings` are usable readings with portfolio_id, balance_zone, name and
-    value; repeats resolve to their maximum as in settlement.
+    published_at. Each is sent to the hours it may speak for, so one aggregation
+    finds all forecasts. Without a reading of the four weeks, the mean of everything
+    published before the day stands in; without any, `learned` is null. `hours` has
+    one row per key.
     """
-    cols = []
-    for seg in SEGMENTS:
-        meter, fcst = SEGMENT_SERIES[seg]
-        cols.append(F.max(F.when(F.col("name") == meter, F.col("value"))).alias(f"m_{seg}"))
-        cols.append(F.max(F.when(F.col("name") == fcst, F.col("value"))).alias(f"f_{seg}"))
-    wide = readings.groupBy(*PAIR, "delivery_start").agg(*cols)
-    stacked = wide.select(
-        *PAIR, "delivery_start",
-        F.explode(F.array(*[
-            F.struct(F.lit(s).alias("segment"), F.col(f"m_{s}").alias("metered"), F.col(f"f_{s}").alias("vspot"))
-            for s in SEGMENTS
-        ])).alias("s"),
-    ).select(*PAIR, "delivery_start", "s.segment", "s.metered", "s.vspot")
-    wall = local_wall_time("delivery_start", tz)
-    dow = F.dayofweek(wall)
-    return stacked.withColumns({
-        "day_type": F.when(dow == 1, F.lit("sunday")).when(dow == 7, F.lit("saturday")).otherwise(F.lit("weekday")),
-        "hour_of_day": F.hour(wall),
-    })
-
-
-def split_history(hours: DataFrame, holdout_hours: int = 28 * 24) -> DataFrame:
-    """Mark each pair's last `holdout_hours` of metered history as the held-out test window."""
-    last = hours.filter(F.col("metered").isNotNull()).groupBy(*PAIR).agg(
-        F.max("delivery_start").alias("_last"))
-    cut = F.timestamp_seconds(F.unix_seconds("_last") - F.lit(holdout_hours * 3600))
-    return hours.join(last, PAIR, "inner").withColumn("is_test", F.col("delivery_start") > cut).drop("_last")
-
-
-def fit_profiles(train: DataFrame, recent_hours: int = 28 * 24) -> DataFrame:
-    """Seasonal profile per pair and segment, and the level factor of the latest `recent_hours`."""
-    metered = train.filter(F.col("metered").isNotNull())
-    profile = metered.groupBy(*PAIR, "segment", *SEASON).agg(F.avg("metered").alias("profile"))
-    last = metered.groupBy(*PAIR, "segment").agg(F.max("delivery_start").alias("_last"))
-    recent_start = F.timestamp_seconds(F.unix_seconds("_last") - F.lit(recent_hours * 3600))
-    scored = metered.join(last, [*PAIR, "segment"], "inner").join(profile, [*PAIR, "segment", *SEASON], "inner")
-    level = scored.filter(F.col("delivery_start") > recent_start).groupBy(*PAIR, "segment").agg(
-        F.try_divide(F.sum("metered"), F.sum("profile")).alias("level")
-    )
-    return profile.join(level, [*PAIR, "segment"], "left").withColumn(
-        "level", F.when(F.col("level").isNull() | F.isnan("level"), F.lit(1.0)).otherwise(F.col("level"))
+    key = [*PAIR, "segment"]
+    meters = readings.select(*PAIR, _segment_of(0).alias("segment"), "delivery_start", "value",
+                             local_date("published_at", tz).alias("published")).filter(F.col("segment").isNotNull())
+
+    def use(weeks: int) -> Column:
+        hour = plus_hours("delivery_start", weeks * WEEK_HOURS) if weeks else F.lit(None).cast("timestamp")
+        day = local_date(hour, tz) if weeks else F.date_add("published", 1)
+        return F.struct(F.lit(weeks).alias("weeks"), hour.alias("delivery_start"), day.alias("day"))
+
+    sent = meters.select(*key, "value", "published", F.explode(F.array(*map(use, range(WEEKS + 1)))).alias("use"))
+    sent = sent.filter(F.col("use.day") > F.col("published")).select(*key, "use.*", "value")
+    asked = hours.select(*key, "delivery_start", local_date("delivery_start", tz).alias("day"),
+                         F.struct(*hours.columns).alias("row"))
+    hourly = sent.unionByName(asked, allowMissingColumns=True).groupBy(*key, "day", "delivery_start").agg(
+        F.first("row", ignorenulls=True).alias("row"),
+        F.array(*[F.max(F.when(F.col("weeks") == w, F.col("value"))) for w in range(1, WEEKS + 1)]).alias("weekly"),
+        F.sum(F.when(F.col("weeks") == 0, F.col("value"))).alias("total"),
+        F.count(F.when(F.col("weeks") == 0, F.lit(1))).alias("n"),
     )
+    so_far = Window.partitionBy(*key).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.array_sort(F.array_compact("weekly"))
+    middle = (F.get(known, F.floor((F.size(known) - 1) / 2).cast("int"))
+              + F.get(known, F.floor(F.size(known) / 2).cast("int"))) / 2
+    mean = F.try_divide(F.sum("total").over(so_far), F.sum("n").over(so_far))
+    return hourly.withColumn("learned", F.coalesce(middle, mean)).filter(F.col("row").isNotNull()).select(
+        "row.*", "learned")
 
 
-def forecast(hours: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Forecast for each hour: the profile of its season times the pair's level factor."""
-    joined = hours.join(profiles, [*PAIR, "segment", *SEASON], "left")
-    return joined.withColumn("forecast", F.col("profile") * F.col("level"))
+def metering_forecast(readings: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
+    """Learned forecast of each held-out hour per pair and segment, next to the metered and the supplied volume."""
+    def hourly(name: str) -> Column:
+        return F.max(F.when(F.col("name") == name, F.col("value")))
 
+    volumes = [F.struct(F.lit(s).alias("segment"), hourly(meter).alias("metered"), hourly(supplied).alias("vspot"))
+               for s, (meter, supplied) in SEGMENT_SERIES.items()]
+    hours = held_out(readings.groupBy(*PAIR, "delivery_start").agg(F.array(*volumes).alias("volumes")))
+    hours = hours.select(*PAIR, "delivery_start", F.inline("volumes"))
+    return learned_volumes(hours, readings, tz).select(
+        *PAIR, "segment", "delivery_start", F.col("learned").alias("forecast"), "metered", "vspot")
 
-def metering_forecast(readings: DataFrame, holdout_hours: int = 28 * 24, tz: str = MARKET_TZ) -> DataFrame:
-    """Held-out forecasts per pair, segment and hour, next to the metered value and the supplied forecast."""
-    hours = split_history(segment_hours(readings, tz), holdout_hours)
-    profiles = fit_profiles(hours.filter(~F.col("is_test")))
-    scored = forecast(hours.filter(F.col("is_test")), profiles)
-    return scored.select(*PAIR, "segment", "delivery_start", "forecast", "metered", "vspot")
 
+def settlement_impact(hourly: DataFrame, readings: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
+    """Balancing P&L and error per pair and segment with the learned instead of the supplied forecast.
 
-def forecast_errors(scored: DataFrame) -> DataFrame:
-    """Mean absolute error of the learned and the supplied forecast per pair and segment."""
-    known = scored.filter(F.col("metered").isNotNull())
-    return known.groupBy(*PAIR, "segment").agg(
-        F.avg(F.abs(F.col("forecast") - F.col("metered"))).alias("mae_model"),
-        F.avg(F.abs(F.col("vspot") - F.col("metered"))).alias("mae_vspot"),
+    Settles the held-out rows of `hourly` again. Where nothing was learned yet the
+    supplied forecast stays. Segment `all` adds up the three.
+    """
+    prices = ["system_imbalance", "imbalance", "counter_imbalance"]
+    segments = [F.struct(F.lit(s).alias("segment"), F.col(f"vspot_{s}").alias("supplied"),
+                         F.col(f"metering_{s}").alias("metered"), F.col(f"deviation_{s}").alias("deviation"),
+                         F.col(f"pnl_balancing_{s}").alias("pnl")) for s in SEGMENTS]
+    hours = held_out(hourly).select(*PAIR, "delivery_start", *prices, F.inline(F.array(*segments)))
+    deviation = F.coalesce("learned", "supplied") - F.col("metered")
+    settled = learned_volumes(hours, readings, tz).withColumn("new_deviation", deviation)
+    sums = settled.groupBy(*PAIR, "segment").agg(
         F.count(F.lit(1)).alias("hours"),
+        F.sum("pnl").alias("pnl_supplied"),
+        F.sum(balancing_cost("new_deviation", *prices)).alias("pnl_learned"),
+        F.sum(F.abs("deviation")).alias("error_supplied"),
+        F.sum(F.abs("new_deviation")).alias("error_learned"),
+    )
+    totals = ["pnl_supplied", "pnl_learned", "error_supplied", "error_learned"]
+    each = sums.withColumn("segment", F.explode(F.array("segment", F.lit("all"))))
+    result = each.groupBy(*PAIR, "segment").agg(F.max("hours").alias("hours"), *[F.sum(c).alias(c) for c in totals])
+    impact = without_negative_zero(F.col("pnl_learned") - F.col("pnl_supplied"))
+    return result.select(*PAIR, "segment", "hours", "pnl_supplied", "pnl_learned", impact.alias("impact"),
+                         "error_supplied", "error_learned")
+
+
+def lead_accuracy(readings: DataFrame) -> DataFrame:
+    """Error of the forecast known 0 to 9 days before delivery, per pair and segment.
+
+    `readings` are usable readings with portfolio_id, balance_zone, name and
+    published_at. The latest forecast published by each lead time is a maximum, so all
+    vintages of an hour collapse before the shuffle.
+    """
+    segment = F.coalesce(_segment_of(0), _segment_of(1))
+    rows = readings.select(*PAIR, segment.alias("segment"), "delivery_start", "published_at", "value",
+                           _segment_of(1).isNotNull().alias("supplied")).filter(F.col("segment").isNotNull())
+
+    def known(days: int) -> Column:
+        in_time = F.col("supplied") & (F.col("published_at") <= plus_hours("delivery_start", -24 * days))
+        latest = F.max(F.when(in_time, F.struct("published_at", "value")))
+        return F.struct(F.lit(days).alias("lead_days"), latest["value"].alias("forecast"))
+
+    hours = rows.groupBy(*PAIR, "segment", "delivery_start").agg(
+        F.max(F.when(~F.col("supplied"), F.col("value"))).alias("metered"),
+        F.array(*map(known, range(LEAD_DAYS))).alias("known"),
+    )
+    error = F.col("forecast") - F.col("metered")
+    return hours.filter(F.col("metered").isNotNull()).select(*PAIR, "segment", "metered", F.inline("known")).groupBy(
+        *PAIR, "segment", "lead_days"
+    ).agg(
+        F.count(F.lit(1)).alias("metered_hours"),
+        F.count("forecast").alias("forecast_hours"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
     )

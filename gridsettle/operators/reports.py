@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsettle.config import MARKET_TZ, PANEL_COLUMNS, PANEL_UNITS, PNL_COLUMNS, SEGMENTS
@@ -233,3 +233,31 @@ def deviation_attribution(unit_costs: DataFrame) -> DataFrame:
         without_negative_zero(volume_effect).alias("volume_effect"),
         without_negative_zero(price_effect).alias("price_effect"),
     )
+
+
+def spot_purchase_cost(hourly: DataFrame, day_ahead: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
+    """Day-ahead cost of each segment's forecast volume per pair and month, beside its balancing P&L.
+
+    `day_ahead` holds balance_zone, delivery_start and day_ahead, the price. Hours
+    without a price are counted and left out of volume, cost and market price.
+    """
+    prices = day_ahead.select("balance_zone", "delivery_start", "day_ahead")
+    priced = with_month_end(hourly.join(prices, ["balance_zone", "delivery_start"], "left"), tz)
+
+    def segment(s: str) -> Column:
+        volume, price = F.col(f"vspot_{s}"), F.col("day_ahead")
+        return F.struct(
+            F.lit(s).alias("segment"),
+            F.coalesce(F.sum(F.when(price.isNotNull(), volume)), F.lit(0.0)).alias("volume"),
+            F.coalesce(F.sum(volume * price), F.lit(0.0)).alias("cost"),
+            F.sum(f"pnl_balancing_{s}").alias("pnl"),
+        )
+
+    months = priced.groupBy(*PAIR, "month_end").agg(
+        F.array(*map(segment, SEGMENTS)).alias("segments"),
+        F.avg("day_ahead").alias("market_price"),
+        F.count(F.when(F.col("day_ahead").isNull(), F.lit(1))).alias("unpriced_hours"),
+    )
+    paid = F.when(F.col("volume") != 0, F.col("cost") / F.col("volume"))
+    return months.select("*", F.inline("segments")).select(
+        *PAIR, "segment", "month_end", "volume", "cost", paid.alias("paid_price"), "market_price", "unpriced_hours", "pnl")

@@ -12,7 +12,7 @@ from gridsettle.config import DEFAULT_AS_OF, MARKET_TZ, PORTFOLIO_SELECTION, PRI
 from gridsettle.functions.ids import price_base_name, price_revision
 from gridsettle.functions.parsing import decimal_comma, instant
 from gridsettle.functions.timezones import local_wall_time, utc_offset
-from gridsettle.operators import quality
+from gridsettle.operators import forecast, quality
 from gridsettle.operators.catalog import (
     attach_catalog,
     filter_catalog,
@@ -127,7 +127,7 @@ def required_series_check(spark: SparkSession, source: str, as_of: str = DEFAULT
     return quality.required_series(resolved, pairs)
 
 
-def _resolved_usable(t: SettlementTables) -> DataFrame:
+def resolved_usable(t: SettlementTables) -> DataFrame:
     """Usable readings of the selected portfolio series; only those series are parsed."""
     kept = filter_catalog(t.portfolio_catalog, PORTFOLIO_SELECTION).withColumn(
         "portfolio_id", F.col("portfolio_id").cast("bigint"))
@@ -137,12 +137,12 @@ def _resolved_usable(t: SettlementTables) -> DataFrame:
 
 def portfolio_activity(spark: SparkSession, source: str) -> DataFrame:
     """Active period, hours, series count and metered energy per portfolio and zone."""
-    return quality.portfolio_activity(_resolved_usable(_tables(spark, source)))
+    return quality.portfolio_activity(resolved_usable(_tables(spark, source)))
 
 
 def active_series_approx(spark: SparkSession, source: str) -> DataFrame:
     """Approximate distinct active series and portfolios per zone and local month."""
-    return quality.active_series(_resolved_usable(_tables(spark, source)))
+    return quality.active_series(resolved_usable(_tables(spark, source)))
 
 
 def price_spread_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -162,6 +162,9 @@ def price_revision_drift(spark: SparkSession, source: str) -> DataFrame:
 
 def metering_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Learned hourly metered volume per portfolio segment over each portfolio's last four weeks."""
-    from gridsettle.operators.forecast import metering_forecast as learn
+    return forecast.metering_forecast(resolved_usable(_tables(spark, source)))
 
-    return learn(_resolved_usable(_tables(spark, source)))
+
+def forecast_lead_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    """Error of the forecast known 0 to 9 days before delivery, from all published vintages."""
+    return forecast.lead_accuracy(resolved_usable(_tables(spark, source)))

@@ -7,7 +7,7 @@ families on the hour, fill what is missing with 0 and price the deviations.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +68,8 @@ def _published_by(readings: DataFrame, known_at: str | None) -> DataFrame:
     return readings.filter(F.col("published_at") <= instant_literal(known_at))
 
 
-def _near_window(raw: DataFrame, time_col: str, params: SettlementParams) -> DataFrame:
+def near_window(raw: DataFrame, time_col: str, params: SettlementParams) -> DataFrame:
+    """Raw readings whose time text lies in or close to the retention window, cut before any parsing."""
     lo = retention_start(params.as_of, params.tz).isoformat(sep=" ")
     return raw.filter(instant_text_range(time_col, lo, params.as_of))
 
@@ -80,14 +81,14 @@ def price_readings(tables: SettlementTables, params: SettlementParams) -> DataFr
     readings of selected series are parsed; settlement applies the exact window
     through the windowed market hours.
     """
-    raw = _near_window(_published_by(tables.price_readings, params.known_at), "delivery_start", params)
+    raw = near_window(_published_by(tables.price_readings, params.known_at), "delivery_start", params)
     kept = filter_catalog(tables.price_catalog, params.price_rules)
     return join_then_parse(raw, kept, ["name", "balance_zone"], "delivery_start", nan_to_null("value"))
 
 
 def portfolio_readings(tables: SettlementTables, params: SettlementParams) -> DataFrame:
     """Readings of the selected portfolio series with catalog attributes, cut and parsed as prices are."""
-    raw = _near_window(_published_by(tables.portfolio_readings, params.known_at), "delivery_datetime", params)
+    raw = near_window(_published_by(tables.portfolio_readings, params.known_at), "delivery_datetime", params)
     kept = filter_catalog(tables.portfolio_catalog, params.portfolio_rules).withColumn(
         "portfolio_id", F.col("portfolio_id").cast("bigint")
     )
@@ -101,8 +102,8 @@ def require_series(tables: SettlementTables, params: SettlementParams) -> None:
     Each table of readings is scanned once and reduced to its distinct ids before
     the shuffle, so only a row per series meets the catalogs.
     """
-    prices = _near_window(tables.price_readings, "delivery_start", params)
-    volumes = _near_window(tables.portfolio_readings, "delivery_datetime", params)
+    prices = near_window(tables.price_readings, "delivery_start", params)
+    volumes = near_window(tables.portfolio_readings, "delivery_datetime", params)
     families = [
         (scan_price_readings(prices), filter_catalog(tables.price_catalog, params.price_rules)),
         (scan_portfolio_readings(volumes), filter_catalog(tables.portfolio_catalog, params.portfolio_rules)),
@@ -124,6 +125,13 @@ def zone_count(tables: SettlementTables) -> int:
     return tables.price_catalog.select("balance_zone").distinct().count()
 
 
+def day_ahead_prices(tables: SettlementTables, params: SettlementParams) -> tuple[DataFrame, int]:
+    """Day-ahead price per zone and hour near the window, and a bound of its rows within the window."""
+    chosen = replace(params, price_rules={"commodity": ["EE"], "name": ["day_ahead"]})
+    prices = zone_price_hours(price_readings(tables, chosen), ["day_ahead"])
+    return retention_window(prices, params.as_of, tz=params.tz), max(zone_count(tables), 1) * params.window_hours()
+
+
 @dataclass(frozen=True)
 class SettlementParts:
     """The per-family hourly tables that settlement aligns."""

@@ -27,6 +27,7 @@ CASES = [
     (jobs.missing_family_hours, "missing_family_hours"),
     (jobs.pnl_revision_impact, "pnl_revision_impact"),
     (jobs.deviation_attribution, "deviation_attribution"),
+    (jobs.spot_purchase_cost, "spot_purchase_cost"),
     (market.scan_revision_csv, "revision_rows"),
     (market.stamped_positional, "hourly_index"),
     (market.stamped_keyed, "hourly_index_keyed"),
@@ -56,6 +57,7 @@ CASES = [
     (readings.portfolio_activity, "portfolio_activity"),
     (readings.price_spread_stats, "price_spread"),
     (readings.price_revision_drift, "price_revision_drift"),
+    (readings.forecast_lead_accuracy, "forecast_lead_accuracy"),
     (ingest.readings_ingest_validated, "valid_portfolio_readings"),
     (ingest.price_ingest_validated, "valid_price_readings"),
     (ingest.extract_ingest_validated, "valid_extract_rows"),
@@ -71,6 +73,7 @@ def test_matches_duckdb(spark, sf001, job, name):
 
 
 ODD_CASES = [
+    (readings.forecast_lead_accuracy, "forecast_lead_accuracy"),
     (jobs.hourly_settlement, "hourly_settlement"),
     (jobs.monthly_pnl, "monthly_pnl"),
     (market.current_system_imbalance, "current_revision"),

@@ -3,12 +3,10 @@
 import glob
 import os
 import tempfile
-from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from gridsettle import jobs
-from gridsettle.operators.forecast import forecast_errors, metering_forecast
 from gridsettle.plans.market import market_readings, prepare_market_data
 from gridsettle.plans.settlement import SettlementParams, hourly_settlement
 from gridsettle.plans.upsert import CurrentRevisionStore
@@ -101,22 +99,3 @@ def test_retention_filter_is_a_literal_range(spark, sf001):
 def test_hourly_window_partitions_by_block(spark, sf001):
     plan = jobs.hourly_settlement(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "_block" in plan
-
-
-def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
-    # A made-up portfolio whose meter follows a daily shape; the last four weeks are held out.
-    start = datetime(2023, 1, 2)
-    rows = []
-    for h in range(24 * 7 * 12):
-        ts = start + timedelta(hours=h)
-        base = 10 + 5 * ((h % 24) >= 8) + 3 * ((h % 24) >= 18)
-        rows.append((1, "ZN_T", "spotreba_c", ts, float(base)))
-        rows.append((1, "ZN_T", "vspot_b2c", ts, float(base) + 1))
-    readings = spark.createDataFrame(rows, "portfolio_id long, balance_zone string, name string, "
-                                           "delivery_start timestamp, value double")
-    scored = metering_forecast(readings)
-    errors = forecast_errors(scored).filter(F.col("segment") == "b2c").first()
-    flat = scored.filter(F.col("segment") == "b2c").select(F.avg("metered")).first()[0]
-    flat_mae = scored.filter(F.col("segment") == "b2c").select(F.avg(F.abs(F.col("metered") - F.lit(flat)))).first()[0]
-    assert errors["hours"] == 28 * 24
-    assert errors["mae_model"] < 0.5 * flat_mae
