@@ -141,30 +141,35 @@ def counter_price_share(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
 
 
 def forecast_accuracy(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
-    """Forecast error per pair, segment and local month: MAE, bias, metered volume and WAPE."""
-    stacked = with_month_end(hourly, tz).select(
-        *PAIR, "month_end",
-        F.explode(F.array(*[
-            F.struct(F.lit(s).alias("segment"), F.col(f"deviation_{s}").alias("dev"), F.col(f"metering_{s}").alias("met"))
-            for s in SEGMENTS
-        ])).alias("s"),
-    ).select(*PAIR, "month_end", "s.segment", "s.dev", "s.met")
-    sums = stacked.groupBy(*PAIR, "segment", "month_end").agg(
-        F.avg(F.abs("dev")).alias("mae"), F.avg("dev").alias("bias"), F.sum("met").alias("metered"),
-        F.sum(F.abs("dev")).alias("_abs"), F.count(F.lit(1)).alias("hours"),
+    """Forecast error per pair, segment and local month: MAE, bias, metered volume and WAPE.
+
+    Hours are summed per month for all segments side by side; only the sums become a
+    row per segment.
+    """
+    def errors(segment: str) -> Column:
+        dev, met = F.col(f"deviation_{segment}"), F.col(f"metering_{segment}")
+        return F.struct(
+            F.lit(segment).alias("segment"), F.avg(F.abs(dev)).alias("mae"), F.avg(dev).alias("bias"),
+            F.sum(met).alias("metered"), F.sum(F.abs(dev)).alias("absolute"), F.count(F.lit(1)).alias("hours"),
+        )
+
+    sums = with_month_end(hourly, tz).groupBy(*PAIR, "month_end").agg(F.array(*map(errors, SEGMENTS)).alias("errors"))
+    wape = F.when(F.col("metered") != 0, F.try_divide("absolute", "metered"))
+    return sums.select(*PAIR, "month_end", F.inline("errors")).select(
+        *PAIR, "segment", "month_end", "mae", "bias", "metered", wape.alias("wape"), "hours"
     )
-    return sums.select(*PAIR, "segment", "month_end", "mae", "bias", "metered",
-                       F.when(F.col("metered") != 0, F.try_divide(F.col("_abs"), F.col("metered"))).alias("wape"), "hours")
 
 
 def pnl_rollup(hourly: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Portfolio P&L by pair and month with subtotals per zone and month, per month, and in total."""
     levels = {0: "portfolio", 1: "zone", 3: "month", 7: "all"}
-    rolled = with_month_end(hourly, tz).rollup("month_end", "balance_zone", "portfolio_id").agg(
-        F.sum("pnl_balancing_portfolio").alias("pnl_balancing_portfolio"),
-        F.sum("odchylka_mnozstvi").alias("odchylka_mnozstvi"),
-        F.count(F.lit(1)).alias("hours"),
-        F.grouping_id().alias("_gid"),
+    keys, amounts = ["month_end", "balance_zone", "portfolio_id"], ["pnl_balancing_portfolio", "odchylka_mnozstvi"]
+    # A roll-up copies its input once per level, so it gets monthly sums instead of hours.
+    monthly = with_month_end(hourly, tz).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in amounts], F.count(F.lit(1)).alias("hours")
+    )
+    rolled = monthly.rollup(*keys).agg(
+        *[F.sum(c).alias(c) for c in [*amounts, "hours"]], F.grouping_id().alias("_gid")
     )
     level = F.lit(None).cast("string")
     for gid, name in levels.items():
