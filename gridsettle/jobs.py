@@ -4,7 +4,8 @@ Every function takes a SparkSession and the folder that holds the Parquet
 tables (`imbalance_extracts`, `price_catalog`, `price_readings`,
 `portfolio_catalog`, `portfolio_readings`), plus optional parameters with the
 standard defaults, and returns a DataFrame. Settlement first runs a job that checks
-whether every needed series has readings; the rest is lazy.
+whether every needed series has readings, and `pnl_revision_impact` stores the stamped
+revisions; the rest is lazy.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from gridsettle.config import DEFAULT_AS_OF, DEFAULT_DT_FROM, DEFAULT_DT_TO, DEF
 from gridsettle.operators import forecast, reports
 from gridsettle.operators.timeline import retention_window, slice_time_range
 from gridsettle.plans.readings import resolved_usable
-from gridsettle.plans.settlement import SettlementParams, aligned_hours, day_ahead_prices
+from gridsettle.plans.settlement import SettlementParams, aligned_hours, day_ahead_prices, zone_count
 from gridsettle.plans.settlement import hourly_settlement as settle
-from gridsettle.session import broadcast_if_bounded
+from gridsettle.session import broadcast_if_bounded, new_run_dir
 from gridsettle.sources.tables import SettlementTables
 
 
@@ -157,16 +158,22 @@ def missing_family_hours(spark: SparkSession, source: str, as_of: str = DEFAULT_
 
 
 def pnl_revision_impact(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly portfolio P&L settled on current system imbalance against the first revision V0."""
-    from gridsettle.plans.market import stamped_positional
-
-    hourly = _settled(spark, source)
-    v0 = stamped_positional(spark, source).filter(F.col("revision") == "V0").groupBy(
-        "balance_zone", "delivery_start"
-    ).agg(F.max("value").alias("_v0"))
-    joined = hourly.join(v0, ["balance_zone", "delivery_start"], "left").withColumn(
-        "_v0", F.coalesce("_v0", F.lit(0.0))
-    )
+    """Monthly portfolio P&L settled on current system imbalance against the first revision V0.
+
+    The revisions are stamped once and stored; settlement and V0 both read that table.
+    """
+    from gridsettle.plans.market import revision_matrix
+
+    tables, params = SettlementTables.load(spark, source), SettlementParams()
+    path = new_run_dir(spark, "revision-matrix")
+    revision_matrix(spark, source).write.parquet(path)
+    matrix = retention_window(spark.read.parquet(path), params.as_of, tz=params.tz)
+    zone_hour = ["balance_zone", "delivery_start"]
+    current = matrix.filter(F.col("current").isNotNull()).select(*zone_hour, F.col("current").alias("system_imbalance"))
+    # Only zones with prices settle, which bounds the rows of V0 by zones times hours.
+    v0 = matrix.join(tables.price_catalog, "balance_zone", "left_semi").select(*zone_hour, F.col("value_v0").alias("_v0"))
+    v0 = broadcast_if_bounded(v0, zone_count(tables) * params.window_hours())
+    joined = settle(tables, params, current).join(v0, zone_hour, "left").withColumn("_v0", F.coalesce("_v0", F.lit(0.0)))
     repriced = joined.withColumn("_pnl_v0", reports.repriced_portfolio_pnl(joined, "_v0"))
     sums = reports.with_month_end(repriced).groupBy("portfolio_id", "balance_zone", "month_end").agg(
         F.sum("pnl_balancing_portfolio").alias("pnl_current"),

@@ -6,9 +6,7 @@ below the shared folder named by `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsettle.config import MARKET_TZ, REVISIONS
@@ -60,22 +58,20 @@ def revision_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def revision_drift(spark: SparkSession, source: str, tz: str = MARKET_TZ) -> DataFrame:
     """Distance of revisions V0 and V1 from V2 per zone and local month."""
-    matrix = align_revisions(stamped_positional(spark, source)).withColumn(
-        "month_end", local_month_end("delivery_start", tz)
-    )
-    parts = []
-    for rev in ["V0", "V1"]:
-        v, final = F.col(f"value_{rev.lower()}"), F.col("value_v2")
-        both = matrix.filter(v.isNotNull() & final.isNotNull())
-        parts.append(both.groupBy("balance_zone", "month_end").agg(
-            F.lit(rev).alias("revision"),
-            F.count(F.lit(1)).alias("hours"),
-            F.avg(v - final).alias("mean_diff"),
-            F.avg(F.abs(v - final)).alias("mean_abs_diff"),
-            F.max(F.abs(v - final)).alias("max_abs_diff"),
-            F.count(F.when(F.signum(v) != F.signum(final), F.lit(1))).alias("sign_flips"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    def drift(revision: str) -> Column:
+        # Null unless both revisions have a value, so aggregates skip the hour.
+        value, final = F.col(f"value_{revision.lower()}"), F.col("value_v2")
+        diff = value - final
+        return F.struct(
+            F.lit(revision).alias("revision"), F.count(diff).alias("hours"), F.avg(diff).alias("mean_diff"),
+            F.avg(F.abs(diff)).alias("mean_abs_diff"), F.max(F.abs(diff)).alias("max_abs_diff"),
+            F.count(F.when(F.signum(value) != F.signum(final), F.lit(1))).alias("sign_flips"),
+        )
+
+    months = revision_matrix(spark, source).groupBy(
+        "balance_zone", local_month_end("delivery_start", tz).alias("month_end")
+    ).agg(F.array(drift("V0"), drift("V1")).alias("drifts"))
+    return months.select("balance_zone", "month_end", F.inline("drifts")).filter(F.col("hours") > 0)
 
 
 def system_imbalance_sign_stats(spark: SparkSession, source: str, tz: str = MARKET_TZ) -> DataFrame:
