@@ -34,11 +34,21 @@ MASK = "[secret]"
 # Any text of these has none of the patterns' matches of sufficient length.
 _ASSIGNABLE = re.compile(rb"passw|secret|token|api_?key", re.I)
 _LONG_HEX = re.compile(r"[0-9a-f]{32,}")
-# Base64 in either alphabet, also wrapped at line ends as in key files; long enough for the smallest key.
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# How keys start in base64 of either alphabet (a DER sequence, an SSH length, the OpenSSH
+# name), and the least length of their first line.
+_KEY_START = re.compile(r"(?:M[A-I]|AAAA|b3Bl)(?=[A-Za-z0-9+/_-]{38})")
+# What can stand before a key: no letter or digit, or a line break written as an escape.
+_KEY_BOUNDARY = re.compile(r"(?<![A-Za-z0-9])|(?<=\\[nrt])")
+# A part of a key, behind a line break that may be written as an escape, and indentation.
+_KEY_PART = re.compile(r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?([A-Za-z0-9+/_-]{1,1000})")
+_PADDING = re.compile("={0,2}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _HEX_BYTES = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 
+_OPENSSH = b"openssh-key-v1\0"
+# Fields of a public SSH key, its type included, by how the type starts.
+_SSH_FIELDS = {b"ssh-ed": 2, b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-xmss": 3, b"ecdsa-": 3, b"sk-ssh-": 3, b"sk-ecdsa-": 4}
+
 
 def _der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     """The (tag, content) fields that fill `data` exactly, else None."""
@@ -78,7 +88,7 @@ def _is_der_key(data: bytes) -> bool:
 
 def _is_ssh_key(data: bytes) -> bool:
     """Fields behind four-byte lengths, the first naming a key type."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(_OPENSSH):
         return True
     fields, at = [], 0
     while at + 4 <= len(data):
@@ -93,6 +103,64 @@ def is_key(data: bytes) -> bool:
     return _is_der_key(data) or _is_ssh_key(data)
 
 
+def _fields_end(data: bytes, at: int, fields: int) -> int:
+    """Where so many fields behind four-byte lengths end, or how far to read to learn the next length."""
+    for _ in range(fields):
+        if at + 4 > len(data):
+            return at + 4
+        at += 4 + int.from_bytes(data[at : at + 4])
+    return at
+
+
+def key_size(data: bytes) -> int:
+    """Bytes of the key that `data` starts with, by its own lengths; 0 if it starts with none.
+
+    A result above the length of `data` may grow once that many bytes are there.
+    """
+    if data[0] == 0x30:
+        size = data[1] - 0x80
+        if size < 0:
+            return 2 + data[1]
+        return 2 + size + int.from_bytes(data[2 : 2 + size]) if 1 <= size <= 4 else 0
+    if data.startswith(_OPENSSH):  # cipher, derivation and its options; a count of public keys; these and the private part
+        at = _fields_end(data, len(_OPENSSH), 3) + 4
+        return at if at > len(data) else _fields_end(data, at, 1 + int.from_bytes(data[at - 4 : at]))
+    at = _fields_end(data, 0, 1)
+    fields = next((n for start, n in _SSH_FIELDS.items() if data[4:at].startswith(start)), 0)
+    if fields and at > len(data):
+        return at
+    return 0 if b"-cert-" in data[4:at] else _fields_end(data, 0, fields)
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """The end of the key whose base64 starts at `start`, whatever follows it; None if there is no key."""
+    parts, letters, at, size = [], 0, start, 30
+    while True:
+        needed = -(-4 * size // 3)
+        while letters < needed and (part := _KEY_PART.match(text, at)):
+            parts.append(part[1])
+            letters, at = letters + len(part[1]), part.end()
+        data = _decoded("".join(parts)[:needed])
+        if letters < needed:  # breaks off, which leaves a private key in the OpenSSH format recognizable
+            return at if data.startswith(_OPENSSH) else None
+        size = key_size(data) if data else 0
+        if size <= len(data):
+            break
+    if not is_key(data[:size]):
+        return None
+    behind = letters + (-4 * size // 3)  # letters of the last part that follow the key
+    return _PADDING.match(text, at - behind).end()
+
+
+def find_encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every key in base64, on one line or wrapped as in key files."""
+    end = 0
+    for start in (m.start() for m in _KEY_START.finditer(text)):
+        if start >= end and _KEY_BOUNDARY.match(text, start) and (found := _key_end(text, start)):
+            yield start, found
+            end = found
+
+
 def _decoded(text: str) -> bytes:
     """Base64 in either alphabet; text that is none decodes to nothing."""
     plain = re.sub(r"[\r\n=]", "", text).translate({45: "+", 95: "/"})
@@ -127,7 +195,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if "eyJ" in text:
         found += [(SIGNED_TOKEN, *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
     found += [(KEY, *m.span()) for m in _HEX_BYTES.finditer(text) if is_key(bytes.fromhex(m[0]))]
-    found += [(KEY, *m.span()) for m in _ENCODED.finditer(text) if is_key(_decoded(m[0]))]
+    found += [(KEY, *span) for span in find_encoded_keys(text)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 

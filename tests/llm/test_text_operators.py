@@ -242,6 +242,55 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert rows[0].spans[0].start == 2 and rows[0].masked_text == "é [secret] x"
 
 
+def der(tag: int, *parts: bytes) -> bytes:
+    body = b"".join(parts)
+    n = len(body)
+    return bytes([tag, n] if n < 128 else [tag, 0x81, n] if n < 256 else [tag, 0x82, n >> 8, n & 255]) + body
+
+
+def made_up_keys() -> dict[str, bytes]:
+    """Made-up keys with the layout and size of real ones."""
+    number = lambda n: bytes(i * 37 % 251 + 1 for i in range(n))
+    field = lambda data: len(data).to_bytes(4) + data
+    rsa = der(0x30, der(2, b"\0" + number(256)), der(2, b"\1\0\1"))
+    curve = der(0x30, der(6, number(7)), der(6, number(8)))
+    point = der(0x30, der(2, b"\1"), der(4, number(32)), der(0xA1, der(3, b"\0\4" + number(64))))
+    return {
+        "RSA public": der(0x30, der(0x30, der(6, number(9)), der(5)), der(3, b"\0" + rsa)),
+        "P-256 private": der(0x30, der(2, b"\0"), curve, der(4, point)),
+        "Ed25519 private": der(0x30, der(2, b"\0"), der(0x30, der(6, number(3))), der(4, der(4, number(32)))),
+        "padded": der(0x30, der(2, b"\0"), der(0x30, der(6, number(3))), der(4, der(4, number(33)))),
+        "SSH RSA": field(b"ssh-rsa") + field(b"\1\0\1") + field(b"\0" + number(256)),
+        "OpenSSH private": b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + bytes([0, 0, 0, 1]) + field(number(51)) + field(number(136)),
+    }
+
+
+@pytest.mark.parametrize("name", made_up_keys())
+def test_keys_end_where_their_lengths_say(name):
+    import base64
+
+    data = made_up_keys()[name]
+    assert secret_scan.is_key(data)
+    assert {"RSA public": 294, "P-256 private": 138, "Ed25519 private": 48}.get(name, len(data)) == len(data)
+    key = base64.b64encode(data).decode()
+    wrapped = "\n".join(key[i : i + 64] for i in range(0, len(key), 64))
+    pem = f"-----BEGIN KEY-----\n{wrapped}\n-----END KEY-----\n"
+    link = "example/" + "path" * 12
+    for text, found in [
+        (pem, wrapped),
+        (pem.replace("\n", "\r\n"), wrapped.replace("\n", "\r\n")),
+        (pem.replace("\n", "\n    "), wrapped.replace("\n", "\n    ")),
+        (pem.replace("\n", "\\n"), wrapped.replace("\n", "\\n")),
+        (pem.replace("\n", ""), key),
+        (f"{link}\n{key}\nNext line of text", key),
+    ]:
+        assert secret_scan.mask_secrets(text, secret_scan.find_secrets(text)) == text.replace(found, "[secret]")
+    bare = key.rstrip("=")
+    spans = secret_scan.find_secrets(f"{bare}\n{bare}\nnext")
+    assert spans == [("key", 0, len(bare)), ("key", len(bare) + 1, 2 * len(bare) + 1)]
+    assert secret_scan.find_secrets(key[: len(key) // 2] + ".") == [] or name == "OpenSSH private"
+
+
 def test_der_keys_need_lengths_that_add_up():
     number = bytes([2, 33, 0]) + bytes(range(1, 33))  # made-up key numbers
     body = bytes([2, 1, 0]) + number + number
