@@ -1,7 +1,7 @@
 """Quality rules for documents: size and repetition inside a text, boilerplate across texts.
 
-Lines that many documents of one host share are boilerplate. A document that loses
-most of its words with them is depleted and rejected.
+Lines that many different texts of one host share are boilerplate. A document that
+loses most of its words with them is depleted and rejected.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ LEAST_WORDS = 10
 # Rejected above this percentage of words in repeated windows.
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-# A line in more documents of a host than this is boilerplate.
-MOST_DOCUMENTS_PER_LINE = 20
+# A line is boilerplate if more than this percentage of a host's different texts hold it,
+MOST_TEXTS_PERCENT = 5
+# and more texts than this, as a few texts show no habit of a small host.
+MOST_DOCUMENTS_PER_LINE = 5
 # Rejected if boilerplate holds more than this percentage of the words.
 MOST_BOILERPLATE_PERCENT = 50
 
@@ -86,9 +88,20 @@ def document_rules(documents: DataFrame) -> DataFrame:
 
 
 def frequent_lines(measured: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_LINE) -> DataFrame:
-    """Lines (source, line, documents) that more than `most_documents` documents of a source share."""
-    once = measured.select("source", F.explode(F.array_distinct("lines")).alias("l")).select("source", "l.line")
-    return once.groupBy("source", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > most_documents)
+    """Lines (source, line, documents) that too many different documents of a source share.
+
+    That is more than `most_documents` and more than MOST_TEXTS_PERCENT of the source's.
+    Documents with equal lines are copies and count once, so copies alone make no line frequent.
+    """
+    texts = measured.select("source", F.xxhash64("lines").alias("text"), "lines")
+    per_source = texts.select("source", "text").distinct().groupBy(F.col("source").alias("_host")).agg(F.count("*").alias("_texts"))
+    once = texts.select("source", "text", F.explode("lines").alias("l")).select("source", "text", "l.line").distinct()
+    shared = once.groupBy("source", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > most_documents)
+    return (
+        shared.join(per_source, F.col("source").eqNullSafe(F.col("_host")))
+        .where(100 * F.col("documents") > MOST_TEXTS_PERCENT * F.col("_texts"))
+        .drop("_host", "_texts")
+    )
 
 
 def judge_documents(documents: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_LINE) -> DataFrame:
@@ -97,8 +110,8 @@ def judge_documents(documents: DataFrame, most_documents: int = MOST_DOCUMENTS_P
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (too short or too repetitive), boilerplate_words (in lines that
     `frequent_lines` finds) and kept. A null or empty text has no words and fails. A
-    null source is a host of its own; every row counts as a document, repeated ones
-    too; other columns are ignored; an empty table gives no rows.
+    null source is a host of its own; copies are judged alike; other columns are
+    ignored; an empty table gives no rows.
     """
     measured = stored(document_rules(documents), "measured-documents")
     frequent = stored(frequent_lines(measured, most_documents), "frequent-lines").select(F.col("source").alias("host"), "line")

@@ -115,6 +115,20 @@ def test_boilerplate_depletes_documents_of_its_source_only(spark):
     assert texts[10] == lines(10, 60) and texts[9].startswith(notice)
 
 
+def test_copies_alone_make_no_boilerplate(spark):
+    rows = [(i, lines(1, 40), "a") for i in range(30)] + [(100 + i, lines(100 + i, 40), "a") for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert all(r.kept and not r.boilerplate_words for r in line_quality.judge_documents(table).collect())
+
+
+def test_boilerplate_does_not_depend_on_table_size(spark):
+    notice = "all rights reserved by the owners of this page today"
+    for n in (100, 600):  # a tenth of the texts holds the notice, a hundredth another line
+        rows = [(i, "\n".join([notice] * (i % 10 == 0) + ["see also"] * (i % 100 == 1) + [lines(i, 12)]), None) for i in range(n)]
+        judged = line_quality.judge_documents(spark.createDataFrame([*rows, *rows[:1] * 99], "doc_id long, text string, source string"))
+        assert {r.doc_id: r.boilerplate_words for r in judged.collect()} == {i: 10 * (i % 10 == 0) for i in range(n)}
+
+
 def plain_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
     """Reshare what is over until no source is above its limit."""
     weight = {s: weights[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
