@@ -32,7 +32,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def byte_level_encoder(tokenizer_json: str):
     """An encoder with the ids of a byte-level BPE file of the `tokenizers` library.
 
-    Names of special tokens inside a text are ordinary text.
+    With `allowed_special="all"`, the name of an added token inside a text is that token,
+    as it is for `tokenizers`.
     """
     import tiktoken
 
@@ -42,9 +43,9 @@ def byte_level_encoder(tokenizer_json: str):
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _cut(length: int, size: int) -> Iterator[tuple[int, int]]:
@@ -115,7 +116,7 @@ def pack(
         for batch in batches:
             out: list[list] = [[] for _ in range(6)]
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                ids = encoder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + END_OF_DOCUMENT
+                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + END_OF_DOCUMENT
                 for piece, (start, length) in enumerate(_cut(len(ids) // 4, sequence_tokens)):
                     part = ids[4 * start : 4 * (start + length)]
                     for column, value in zip(out, (doc_id, piece, start, length, zlib.crc32(part), part), strict=True):

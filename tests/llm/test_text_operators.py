@@ -41,6 +41,8 @@ def test_packing_keeps_every_token_in_its_place(documents, tokenizer_json):
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     size = 256
+    named = ["<|endoftext|>", "a  <|endoftext|> b\n<|endoftext|><|endoftext|>\n\n c <|endoftext"]  # made up: an added token's name in texts
+    documents = documents.unionByName(documents.sparkSession.createDataFrame([(700 + i, t, None, None, 1, "?") for i, t in enumerate(named)], DOCUMENTS))
     rows = packing.pack(documents, tokenizer_json, size, include_ids=True).collect()
     whole = Counter()
     for r in documents.collect():
