@@ -92,8 +92,9 @@ def _links(distinct: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group `documents` (doc_id, text) whose fingerprints are linked by steps of two bits or fewer.
 
-    One row per row of `documents`: doc_id, row_hash (of doc_id and text), fingerprint
-    and component_id, the smallest doc_id of its group. Null and empty texts share
+    One row per row of `documents`: doc_id, row_hash (of doc_id and text), fingerprint,
+    component_id, the smallest doc_id of its group, and root, a fingerprint that tells
+    groups apart also where documents share a doc_id. Null and empty texts share
     fingerprint 0 and so form one group. A null doc_id is never the smallest unless the
     group has no other. Other columns are ignored.
     """
@@ -104,8 +105,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     groups = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = stored(grouped.join(groups, "root").select("fingerprint", "component_id"), "classes")
-    return rows.join(classes, "fingerprint").select("doc_id", "row_hash", "fingerprint", "component_id")
+    classes = stored(grouped.join(groups, "root").select("fingerprint", "component_id", "root"), "classes")
+    return rows.join(classes, "fingerprint").select("doc_id", "row_hash", "fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -115,5 +116,5 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     """
     classes = near_duplicates(documents, shingle_words)
     best = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_hash")).alias("best")
-    kept = classes.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("own")).agg(best)
+    kept = classes.groupBy("root").agg(best)
     return decided(documents, kept.select("best.row_hash")).select("document.*")

@@ -235,7 +235,8 @@ def test_near_duplicates_equal_brute_force(documents):
     assert got == {i: min(near[i]) for i in prints}
     assert {r.component_id for r in rows if r.fingerprint == 0} == {0}
     kept = simhash.drop_near_duplicates(documents).collect()
-    assert len(kept) == len({(r.component_id, r.fingerprint if r.component_id is None else 0) for r in rows})
+    assert len(kept) == len({r.root for r in rows})
+    assert {r.text for r in kept if r.doc_id == 5} == {"é ñ ß\u2003x", "same id"}  # unrelated texts under one id
 
 
 def test_components_follow_long_chains(spark):
