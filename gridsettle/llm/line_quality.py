@@ -132,12 +132,15 @@ def judge_documents(documents: DataFrame, most_documents: int = MOST_DOCUMENTS_P
 def remove_frequent_lines(documents: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_LINE) -> DataFrame:
     """`documents` with the lines taken out of `text` that too many documents of their source share.
 
-    Few lines are frequent; per source they fit in one row, which is joined to its documents.
+    Lines are looked up one by one, so a source may have any number of frequent ones. A
+    null text stays null; a text that loses all its lines is empty.
     """
-    frequent = frequent_lines(stored(document_rules(documents), "measured-documents"), most_documents)
-    per_source = frequent.groupBy(F.col("source").alias("_host")).agg(F.collect_set("line").alias("_frequent"))
-    line_hash = lambda line: F.xxhash64(words(F.lower(line)))
-    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_frequent", line_hash(line)))
-    text = F.when(F.col("_frequent").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    match = documents["source"].eqNullSafe(per_source["_host"])
-    return documents.join(per_source, match, "left").withColumn("text", text).drop("_host", "_frequent")
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    frequent = frequent_lines(stored(document_rules(rows), "measured-documents"), most_documents)
+    frequent = frequent.select(F.col("source").alias("_host"), F.col("line").alias("_frequent"))
+    lines = rows.select("_row", "source", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    match = F.col("source").eqNullSafe(F.col("_host")) & (F.xxhash64(words(F.lower("line"))) == F.col("_frequent"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "line")))
+    left = lines.join(frequent, match, "left_anti").groupBy("_row").agg(F.array_join(in_order["line"], "\n").alias("_left"))
+    text = F.when(F.col("text").isNotNull(), F.coalesce("_left", F.lit("")))
+    return rows.join(left, "_row", "left").withColumn("text", text).drop("_row", "_left")

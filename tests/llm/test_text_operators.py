@@ -113,7 +113,9 @@ def test_boilerplate_depletes_documents_of_its_source_only(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = {r.doc_id: r.kept for r in line_quality.judge_documents(table, most_documents=4).collect()}
     assert kept == {0: False, 1: False, 2: False, 3: False, 4: False, 9: True, 10: True}
-    texts = {r.doc_id: r.text for r in line_quality.remove_frequent_lines(table, most_documents=4).collect()}
+    removed = line_quality.remove_frequent_lines(table, most_documents=4)
+    assert "collect_set" not in removed._jdf.queryExecution().toString()  # no row holds all frequent lines of a source
+    texts = {r.doc_id: r.text for r in removed.collect()}
     assert texts[10] == lines(10, 60) and texts[9].startswith(notice)
 
 
