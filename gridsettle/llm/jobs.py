@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsettle.llm import language, line_quality, mixing, neighbours, packing, secret_scan, sharding, simhash, toxicity
+from gridsettle.llm import (
+    collocations,
+    language,
+    lexical_search,
+    line_quality,
+    mixing,
+    neighbours,
+    packing,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
 
 # The tokenizer file in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -99,3 +111,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"].isin(patterns))
     return found.select("doc_id", *map(count, patterns), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that hold together best in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
