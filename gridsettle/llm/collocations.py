@@ -28,20 +28,20 @@ PHRASES_PER_LANGUAGE = 2000
 # The marks of frequent phrases take two to this power of bits.
 MARK_BITS = 26
 # Occurrences that are joined at a time.
-BLOCK_OCCURRENCES = 1_000_000
+BLOCK_OCCURRENCES = 250_000
 
 KINDS = byte_kinds(gaps=b" \t", breaks=b".,;:!?\n\x0b\x0c\r")
 HASH_SEED = 42
 
 # A row per document; its occurrences are sorted by place.
-RELATION = "lang string, place array<long>, phrase array<string>"
+RELATION = "lang string, place array<int>, phrase array<string>"
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def _relation(lang: pa.Array, counts: np.ndarray, place: np.ndarray, phrase: pa.Array) -> pa.RecordBatch:
     offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in (pa.array(place, pa.int64()), phrase)]
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in (pa.array(place, pa.int32()), phrase)]
     return pa.RecordBatch.from_arrays([lang, *lists], ["lang", "place", "phrase"])
 
 
@@ -60,12 +60,12 @@ def _occurrences(batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.nd
             yield batch.column("lang"), document, np.asarray(batch.column("place").flatten()), batch.column("phrase").flatten()
 
 
-def keep_marked(marks) -> Callable[[Batches], Batches]:
-    """Semi-join of a relation with the marked phrases."""
+def keep_marked(marks, extend: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Semi-join of the relation that `extend` makes with the marked phrases."""
     from xxhash import xxh64_intdigest
 
     def keep(batches: Batches) -> Batches:
-        for lang, document, place, phrase in _occurrences(batches):
+        for lang, document, place, phrase in _occurrences(extend(batches)):
             coded = phrase.dictionary_encode()
             hashes = np.fromiter((xxh64_intdigest(p, HASH_SEED) for p in coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64, len(coded.dictionary))
             bit = hashes >> np.uint64(64 - MARK_BITS)
@@ -107,15 +107,14 @@ def count_phrases(documents: DataFrame, most_words: int = MOST_WORDS, least: int
     All single words are counted, and longer phrases that occur `least` times or more.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    relation = texts.mapInArrow(word_occurrences, RELATION)
+    relation, extend = texts, word_occurrences
     counts = []
     for length in range(1, most_words + 1):
-        groups = relation.select("lang", F.explode("phrase").alias("phrase")).groupBy("lang", "phrase").agg(F.count("*").alias("occurrences"))
+        groups = relation.mapInArrow(extend, RELATION).select("lang", F.explode("phrase").alias("phrase")).groupBy("lang", "phrase").agg(F.count("*").alias("occurrences"))
         counts.append(stored(groups.where(F.col("occurrences") >= (least if length > 1 else 1)), f"phrases-{length}"))
         if length < most_words:
-            marks = mark(counts[-1].where(F.col("occurrences") >= least))
-            relation = stored(relation.mapInArrow(keep_marked(marks), RELATION), f"occurrences-{length}")
-            relation = relation.mapInArrow(join_adjacent, RELATION)
+            keep = keep_marked(mark(counts[-1].where(F.col("occurrences") >= least)), extend)
+            relation, extend = stored(relation.mapInArrow(keep, RELATION), f"occurrences-{length}"), join_adjacent
     every = [c.withColumn("words", F.lit(i)) for i, c in enumerate(counts, 1)]
     whole = every[0]
     for longer in every[1:]:
