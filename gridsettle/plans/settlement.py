@@ -28,7 +28,7 @@ from gridsettle.operators.revisions import current_revision
 from gridsettle.operators.settlement import align_families, portfolio_hours, price_hours, zone_price_hours
 from gridsettle.operators.timeline import hourly_index, retention_window
 from gridsettle.sources.extracts import scan_revision_extracts
-from gridsettle.sources.readings import scan_portfolio_readings, scan_price_readings, usable
+from gridsettle.sources.readings import usable
 from gridsettle.sources.tables import SettlementTables
 
 
@@ -99,24 +99,21 @@ def portfolio_readings(tables: SettlementTables, params: SettlementParams) -> Da
 def require_series(tables: SettlementTables, params: SettlementParams) -> None:
     """Fail unless every selected series name has a usable reading in the window, whenever published.
 
-    Each table of readings is scanned once and reduced to its distinct ids before
-    the shuffle, so only a row per series meets the catalogs.
+    One reading proves a series, so first only those of one hour a month are parsed. Only
+    if a name is missing among them, all readings of the selected series are.
     """
-    prices = near_window(tables.price_readings, "delivery_start", params)
-    volumes = near_window(tables.portfolio_readings, "delivery_datetime", params)
-    families = [
-        (scan_price_readings(prices), filter_catalog(tables.price_catalog, params.price_rules)),
-        (scan_portfolio_readings(volumes), filter_catalog(tables.portfolio_catalog, params.portfolio_rules)),
-    ]
-    named = [
-        retention_window(usable(readings), params.as_of, tz=params.tz).select("id").distinct()
-        .join(catalog.select("id", "name"), "id").select("name")
-        for readings, catalog in families
-    ]
-    found = {row["name"] for row in named[0].unionByName(named[1]).distinct().collect()}
-    needed = [n for n in PRICE_NAMES if n in params.price_rules.get("name", PRICE_NAMES)]
-    needed += [n for n in PORTFOLIO_NAMES if n in params.portfolio_rules.get("name", PORTFOLIO_NAMES)]
-    if missing := [n for n in needed if n not in found]:
+    needed = {n for n in PRICE_NAMES if n in params.price_rules.get("name", PRICE_NAMES)}
+    needed |= {n for n in PORTFOLIO_NAMES if n in params.portfolio_rules.get("name", PORTFOLIO_NAMES)}
+    whenever = replace(params, known_at=None)
+
+    def named(narrowed: SettlementTables) -> set[str]:
+        families = [price_readings(narrowed, whenever), portfolio_readings(narrowed, whenever)]
+        found = [retention_window(usable(r), params.as_of, tz=params.tz).select("name").distinct() for r in families]
+        return {row["name"] for row in found[0].unionByName(found[1]).collect()}
+
+    some = {"price_readings": "delivery_start", "portfolio_readings": "delivery_datetime"}
+    one_hour = {t: getattr(tables, t).filter(F.substring(c, 9, 5) == "15 12") for t, c in some.items()}
+    if needed - named(tables.replace(**one_hour)) and (missing := sorted(needed - named(tables))):
         raise MissingSeriesError(f"no price or portfolio readings in the retention window for {missing}")
 
 
