@@ -94,15 +94,11 @@ PANEL_COLUMNS = {
 PANEL_UNITS = ["[CZK]", "[MWh]", "[MWh]", "[CZK/MWH]", "[CZK/MWH]"]
 DEFAULT_PANELS = ["portfolio", "b2c"]
 
-# Constant attributes of the system imbalance catalog rows.
-MARKET_SERIES = {
-    "source_id": "systemova_odchylka_mwh",
-    "name": "system_imbalance",
-    "class": "",
-    "source": "OTE",
-    "unit": "Mwh",
-    "granularity": "H",
-}
+# Series name and unit of each measure that extract files may hold.
+MEASURES = {"systemova_odchylka_mwh": ("system_imbalance", "Mwh")}
+
+# Constant attributes of the catalog rows of market series.
+MARKET_SERIES = {"class": "", "source": "OTE", "granularity": "H"}
 # Attributes hashed, in this order and without separator, into a series id.
 SERIES_ID_ATTRIBUTES = ["name", "balance_zone", "subzone", "class", "type", "source", "granularity"]
 

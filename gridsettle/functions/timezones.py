@@ -60,6 +60,11 @@ def utc_offset(ts: Column | str, tz: str = MARKET_TZ) -> Column:
     )
 
 
+def utc_text(ts: Column | str) -> Column:
+    """Instant as `yyyy-MM-dd HH:mm:ss+00:00` text."""
+    return F.concat(F.date_format(local_wall_time(ts, "UTC"), "yyyy-MM-dd HH:mm:ss"), F.lit("+00:00"))
+
+
 def local_midnight(day: Column | str, tz: str = MARKET_TZ) -> Column:
     """Instant of local midnight that starts calendar day `day`."""
     d = _col(day)

@@ -7,28 +7,41 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsettle.config import MARKET_SERIES, PORTFOLIO_SELECTION, PRICE_SELECTION
+from gridsettle.config import MARKET_SERIES, MEASURES, PORTFOLIO_SELECTION, PRICE_SELECTION
 from gridsettle.functions.ids import extract_revision, extract_zone, series_id
 from gridsettle.functions.parsing import instant
+from gridsettle.sources.extracts import VALUE_COLUMN
 
 CATALOG_COLUMNS = ["id", "source_id", "name", "balance_zone", "subzone", "class", "type", "source", "unit",
                    "granularity"]
 
 
-def _market_attributes() -> dict[str, Column]:
-    """Attributes of a system imbalance series, from its balance_zone and type."""
-    constant = {k: F.lit(v) for k, v in MARKET_SERIES.items()}
+class UnknownMeasureError(ValueError):
+    """A measure has no registered series name and unit."""
+
+
+def measure_metadata(measure: str) -> tuple[str, str]:
+    """Series name and unit of an extract column."""
+    if measure not in MEASURES:
+        raise UnknownMeasureError(f"no series name and unit are registered for the measure {measure!r}")
+    return MEASURES[measure]
+
+
+def _market_attributes(measure: str) -> dict[str, Column]:
+    """Attributes of a market series, from its measure and the columns balance_zone and type."""
+    name, unit = measure_metadata(measure)
+    constant = {k: F.lit(v) for k, v in {**MARKET_SERIES, "source_id": measure, "name": name, "unit": unit}.items()}
     return constant | {c: F.col(c) for c in ("balance_zone", "type")} | {"subzone": F.col("balance_zone")}
 
 
-def market_series_id() -> Column:
-    """The id of the system imbalance series of a row's balance_zone and type."""
-    return series_id(_market_attributes())
+def market_series_id(measure: str = VALUE_COLUMN) -> Column:
+    """The id of the market series of a row's balance_zone and type."""
+    return series_id(_market_attributes(measure))
 
 
-def market_catalog(zone_types: DataFrame) -> DataFrame:
-    """Catalog rows of system imbalance series for (balance_zone, type) pairs."""
-    attributes = _market_attributes() | {"id": market_series_id()}
+def market_catalog(zone_types: DataFrame, measure: str = VALUE_COLUMN) -> DataFrame:
+    """Catalog rows of the series of one measure for (balance_zone, type) pairs."""
+    attributes = _market_attributes(measure) | {"id": market_series_id(measure)}
     return zone_types.select(*[attributes[c].alias(c) for c in CATALOG_COLUMNS])
 
 

@@ -116,7 +116,8 @@ def ingest_revision_job(spark: SparkSession, source: str, file_name: str = "sysi
     return ingest_revision(_typed(spark, source), file_name)[1]
 
 
-def market_readings(typed: DataFrame, order: list[str] | None = None, tz: str = MARKET_TZ) -> DataFrame:
+def market_readings(typed: DataFrame, order: list[str] | None = None, tz: str = MARKET_TZ,
+                    measure: str = VALUE_COLUMN) -> DataFrame:
     """Readings of every revision file plus the derived current series, with id, zone and type."""
     order = order or REVISIONS
     stamped = hourly_index(typed, tz)
@@ -127,10 +128,11 @@ def market_readings(typed: DataFrame, order: list[str] | None = None, tz: str =
         "balance_zone", F.lit("current").alias("type"), "delivery_start", F.col("system_imbalance").alias("value")
     )
     rows = revisions.unionByName(current)
-    return rows.select(market_series_id().alias("id"), "balance_zone", "type", "delivery_start", "value")
+    return rows.select(market_series_id(measure).alias("id"), "balance_zone", "type", "delivery_start", "value")
 
 
-def prepare_market_data(typed: DataFrame, out_dir: str, tz: str = MARKET_TZ) -> tuple[str, str]:
+def prepare_market_data(typed: DataFrame, out_dir: str, tz: str = MARKET_TZ,
+                        measure: str = VALUE_COLUMN) -> tuple[str, str]:
     """Store the market catalog and readings below `out_dir`; a rerun replaces both.
 
     A day text that does not parse fails the job. Readings are stored
@@ -138,12 +140,13 @@ def prepare_market_data(typed: DataFrame, out_dir: str, tz: str = MARKET_TZ) ->
     catalog and readings tables.
     """
     catalog_path, readings_path = f"{out_dir}/market_catalog", f"{out_dir}/market_readings"
-    readings = market_readings(typed, tz=tz)
+    readings = market_readings(typed, tz=tz, measure=measure)
     catalog = market_catalog(
         typed.select("balance_zone", F.col("revision").alias("type")).filter(F.col("balance_zone").isNotNull())
         .distinct().unionByName(
             typed.select("balance_zone", F.lit("current").alias("type")).filter(F.col("balance_zone").isNotNull())
-        ).distinct()
+        ).distinct(),
+        measure,
     )
     readings.orderBy("delivery_start", "id").write.mode("overwrite").parquet(readings_path)
     catalog.write.mode("overwrite").parquet(catalog_path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridsettle.functions.ids import extract_revision, extract_zone
 from gridsettle.functions.parsing import decimal_comma, delivery_day, delivery_day_strict
+from gridsettle.sources.delimited import read_delimited
 
 VALUE_COLUMN = "systemova_odchylka_mwh"
 
@@ -33,21 +34,18 @@ def scan_revision_extracts(raw: DataFrame, measure: str = VALUE_COLUMN, strict:
     )
 
 
-def read_revision_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Raw extract rows from one semicolon-separated file with a header.
+def read_revision_files(spark: SparkSession, path: str, measure: str = VALUE_COLUMN) -> DataFrame:
+    """Raw extract rows of all revision files below `path`, semicolon separated, in the order of their lines.
 
-    Columns are picked by header name (lower-cased first) and kept as text.
-    `line_no` follows the order of the lines in the file: a single-file scan is
-    split in offset order, so the generated ids rise with the line position.
+    A file may be one text file or a folder of that name with the parts of it. Columns
+    are found by header name.
     """
-    wanted = columns or ["den", "hodina", VALUE_COLUMN]
-    df = spark.read.csv(path, sep=";", header=True, inferSchema=False, encoding="UTF-8")
-    df = df.toDF(*[c.strip().lower() for c in df.columns])
-    missing = [c for c in wanted if c not in df.columns]
-    if missing:
-        raise ValueError(f"{path} lacks columns {missing}")
-    return df.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        *[F.col(c) for c in wanted],
-    ).withColumn("hodina", F.col("hodina").try_cast("int"))
+    rows = read_delimited(spark, path, ["den", "hodina", measure], sep=";")
+    part = F.coalesce(F.regexp_extract("path", r"/part-([0-9]+)[^/]*$", 1).try_cast("long"), F.lit(0))
+    return rows.select(
+        F.regexp_extract("path", r"([^/=]+[.]csv)(/part-[^/]*)?$", 1).alias("file_name"),
+        (F.shiftleft(part, 40) + F.col("line_no")).alias("line_no"),
+        "den",
+        F.col("hodina").try_cast("int").alias("hodina"),
+        measure,
+    )
