@@ -19,6 +19,13 @@ DEFAULT_KNOWN_AT = "2024-03-31 12:00:00+00:00"
 DEFAULT_DT_FROM = "2023-01-01 00:00:00+01:00"
 DEFAULT_DT_TO = "2023-01-31 00:00:00+01:00"
 
+# Default range and width in pixels of the charts over the whole period.
+DEFAULT_CHART_TO = "2024-03-31 23:00:00+02:00"
+DEFAULT_CHART_WIDTH = 900
+
+# Hours for which a missing price is carried forward.
+DEFAULT_PRICE_MAX_AGE = 24
+
 # Series that settlement uses: one list of allowed values per catalog column.
 PRICE_SELECTION = {
     "commodity": ["EE"],

@@ -14,13 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsettle import duckdb_sql
-from gridsettle.config import DEFAULT_AS_OF, DEFAULT_DT_FROM, DEFAULT_DT_TO, DEFAULT_KNOWN_AT
+from gridsettle.config import (
+    DEFAULT_AS_OF,
+    DEFAULT_CHART_TO,
+    DEFAULT_CHART_WIDTH,
+    DEFAULT_DT_FROM,
+    DEFAULT_DT_TO,
+    DEFAULT_KNOWN_AT,
+    DEFAULT_PRICE_MAX_AGE,
+)
 from gridsettle.operators import forecast, reports
+from gridsettle.operators.line_repair import repair_lines
+from gridsettle.operators.revisions import current_revision
+from gridsettle.operators.settlement import align_families as align_inputs
+from gridsettle.operators.settlement import carry_prices, price_hours
 from gridsettle.operators.timeline import retention_window, slice_time_range
 from gridsettle.plans.readings import resolved_usable
-from gridsettle.plans.settlement import SettlementParams, aligned_hours, day_ahead_prices, zone_count
+from gridsettle.plans.settlement import (
+    SettlementParams,
+    aligned_hours,
+    day_ahead_prices,
+    market_hours,
+    settlement_parts,
+    zone_count,
+)
 from gridsettle.plans.settlement import hourly_settlement as settle
 from gridsettle.session import broadcast_if_bounded, new_run_dir
+from gridsettle.sources.extracts import scan_revision_extracts
 from gridsettle.sources.tables import SettlementTables
 
 
@@ -138,10 +158,26 @@ def hourly_panel_data(spark: SparkSession, source: str, dt_from: str = DEFAULT_D
     return reports.hourly_panel_data(slice_time_range(_settled(spark, source), dt_from, dt_to), panels)
 
 
+def panel_chart_points(spark: SparkSession, source: str, dt_from: str = DEFAULT_DT_FROM, dt_to: str = DEFAULT_CHART_TO,
+                       width: int = DEFAULT_CHART_WIDTH) -> DataFrame:
+    """The few points per pixel column that draw every chart series over a long range."""
+    return reports.panel_chart_points(_settled(spark, source), dt_from, dt_to, width)
+
+
+def settlement_carried_prices(spark: SparkSession, source: str, max_age: int = DEFAULT_PRICE_MAX_AGE) -> DataFrame:
+    """Hourly settlement in which a missing price is carried forward for up to `max_age` hours."""
+    params = SettlementParams()
+    parts = settlement_parts(SettlementTables.load(spark, source), params)
+    prices = retention_window(carry_prices(retention_window(parts.prices, params.as_of), max_age), params.as_of)
+    hourly = price_hours(align_inputs(parts.market, prices, parts.portfolio, parts.zone_hours_bound))
+    zone_hour, origins = ["balance_zone", "delivery_start"], ["imbalance_from", "counter_imbalance_from"]
+    origin = broadcast_if_bounded(prices.select(*zone_hour, *origins), parts.zone_hours_bound)
+    key = ["portfolio_id", *zone_hour]
+    return hourly.join(origin, zone_hour).select(*key, *origins, *[c for c in hourly.columns if c not in key])
+
+
 def missing_family_hours(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Portfolio hours that settlement drops for lack of a system imbalance or any price, per month."""
-    from gridsettle.plans.settlement import settlement_parts
-
     parts = settlement_parts(SettlementTables.load(spark, source), SettlementParams(as_of=as_of))
     key = ["balance_zone", "delivery_start"]
     market = parts.market.select(*key, F.lit(True).alias("_market"))
@@ -184,6 +220,33 @@ def pnl_revision_impact(spark: SparkSession, source: str) -> DataFrame:
                        (F.col("pnl_current") - F.col("pnl_v0") + F.lit(0.0)).alias("impact"), "changed_hours")
 
 
+def extract_repair_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly portfolio P&L as it stands against P&L on system imbalance from repaired revision files.
+
+    The two system imbalances are stored side by side, and the readings are settled once.
+    """
+    tables, params = SettlementTables.load(spark, source), SettlementParams()
+    zone_hour = ["balance_zone", "delivery_start"]
+    repaired = repair_lines(scan_revision_extracts(tables.extracts), params.tz).filter(F.col("status") == "kept")
+    after = retention_window(current_revision(repaired, list(params.revisions)), params.as_of, tz=params.tz)
+    sides = [side.withColumnRenamed("system_imbalance", name) for side, name in ((market_hours(tables, params), "_before"), (after, "_after"))]
+    path = new_run_dir(spark, "repaired-market")
+    sides[0].join(sides[1], zone_hour, "full").write.parquet(path)
+    both = spark.read.parquet(path)
+    either = both.select(*zone_hour, F.coalesce("_before", "_after").alias("system_imbalance"))
+    priced_zones = both.join(tables.price_catalog, "balance_zone", "left_semi")
+    priced_zones = broadcast_if_bounded(priced_zones, zone_count(tables) * params.window_hours())
+    hours = settle(tables, params, either).join(priced_zones, zone_hour)
+    pnl = {c: F.when(F.col(c).isNotNull(), reports.repriced_portfolio_pnl(hours, c)).otherwise(0.0) for c in ("_before", "_after")}
+    compared = reports.with_month_end(hours.withColumns({f"{c}_pnl": p for c, p in pnl.items()}))
+    difference = F.col("_after_pnl") - F.col("_before_pnl")
+    changed = (difference != 0) | F.col("_before").isNull() | F.col("_after").isNull()
+    return compared.groupBy("portfolio_id", "balance_zone", "month_end").agg(
+        F.sum("_before_pnl").alias("pnl_before"), F.sum("_after_pnl").alias("pnl_after"),
+        (F.sum(difference) + F.lit(0.0)).alias("impact"), F.count(F.when(changed, F.lit(1))).alias("changed_hours"),
+    )
+
+
 def deviation_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Month-on-month change of portfolio P&L per pair, split into volume and price effects."""
     return reports.deviation_attribution(reports.imbalance_unit_cost(_settled(spark, source)))

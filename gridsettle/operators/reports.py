@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridsettle.config import MARKET_TZ, PANEL_COLUMNS, PANEL_UNITS, PNL_COLUMNS, SEGMENTS
 from gridsettle.functions.pricing import at_counter_price, balancing_cost, without_negative_zero
-from gridsettle.functions.timezones import local_date, local_hour, local_month_end
+from gridsettle.functions.timezones import local_date, local_hour, local_month_end, parse_instant_param
+from gridsettle.operators.timeline import slice_time_range
 
 PAIR = ["portfolio_id", "balance_zone"]
 
@@ -206,6 +207,35 @@ def hourly_panel_data(hourly: DataFrame, panels: list[str] | None = None) -> Dat
     )
 
 
+def panel_chart_points(hourly: DataFrame, dt_from: str, dt_to: str, width: int, panels: list[str] | None = None) -> DataFrame:
+    """The points that draw the chart series between two instants on `width` pixel columns without losing a peak.
+
+    Of each pair, series and pixel column the first, last, lowest and highest hour stay,
+    of equal values the earliest; so the result has at most four points a column and
+    series, however long the range.
+    """
+    panels = list(PANEL_COLUMNS) if panels is None else panels
+    start, end = (int(parse_instant_param(t).timestamp()) for t in (dt_from, dt_to))
+    since = F.unix_seconds("delivery_start") - start
+    pixel = F.least(F.floor(width * since / F.lit(max(end - start, 1))), F.lit(width - 1)).cast("int")
+    at = F.col("delivery_start")
+
+    def kept(series: str) -> Column:
+        value = F.col(series).alias("value")
+        ends = [pick(F.struct(at.alias("hour"), value)) for pick in (F.min, F.max)]
+        lowest = F.min(F.struct(value, at.alias("hour")))
+        highest = F.min(F.struct((-F.col(series)).alias("turned"), at.alias("hour"), value))
+        return F.array_distinct(F.array(*[F.struct(p["hour"].alias("hour"), p["value"].alias("value")) for p in (*ends, lowest, highest)]))
+
+    shown = sorted({c for p in panels for c in PANEL_COLUMNS[p]})
+    columns = slice_time_range(hourly, dt_from, dt_to).groupBy(*PAIR, pixel.alias("pixel")).agg(*[kept(c).alias(c) for c in shown])
+    entries = [F.struct(F.lit(p).alias("panel"), F.lit(c).alias("series"), F.lit(u).alias("unit"), F.col(c).alias("points"))
+               for p in panels for c, u in zip(PANEL_COLUMNS[p], PANEL_UNITS, strict=True)]
+    series = columns.select(*PAIR, "pixel", F.inline(F.array(*entries)))
+    return series.withColumn("point", F.explode("points")).select(
+        *PAIR, F.col("point.hour").alias("delivery_start"), "panel", "series", "pixel", "unit", F.col("point.value").alias("value"))
+
+
 def repriced_portfolio_pnl(hourly: DataFrame, system_col: str) -> F.Column:
     """Portfolio P&L of an hourly row with the system imbalance taken from `system_col`."""
     price, counter = "imbalance", "counter_imbalance"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsettle.config import (
@@ -15,6 +15,7 @@ from gridsettle.config import (
     SEGMENTS,
 )
 from gridsettle.functions.pricing import balancing_cost, without_negative_zero
+from gridsettle.functions.timezones import plus_hours
 from gridsettle.operators.reshape import pivot_max
 from gridsettle.session import broadcast_if_bounded
 
@@ -35,6 +36,24 @@ def zone_price_hours(price_readings: DataFrame, names: list[str] | None = None)
     return hours.filter(F.col("readings") > 0)
 
 
+def carry_prices(price_hours: DataFrame, max_age: int) -> DataFrame:
+    """Prices per zone and hour in which a missing one is the latest of the `max_age` hours before.
+
+    `price_hours` is what `zone_price_hours` returns. Each priced hour is lent to the
+    hours after it, and each hour takes the latest loan, so no task needs the whole
+    series of a zone. `<name>_from` is the hour that a price comes from.
+    """
+    def latest(name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct("_from", name)))
+
+    lent = price_hours.withColumnRenamed("delivery_start", "_from").withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(max_age))))
+    taken = lent.groupBy("balance_zone", plus_hours("_from", F.col("_age")).alias("delivery_start")).agg(
+        *[latest(n).alias(f"_{n}") for n in PRICE_NAMES]
+    )
+    return taken.select(*ZONE_HOUR, *[F.col(f"_{n}.{n}").alias(n) for n in PRICE_NAMES],
+                        *[F.col(f"_{n}._from").alias(f"{n}_from") for n in PRICE_NAMES])
+
+
 def portfolio_hours(portfolio_readings: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Hourly volumes per portfolio, zone and instant, one column per series name.
 

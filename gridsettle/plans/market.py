@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridsettle.config import MARKET_TZ, REVISIONS
 from gridsettle.operators import extract_quality
 from gridsettle.operators.catalog import build_catalog, market_catalog, market_series_id
+from gridsettle.operators.line_repair import repair_lines
 from gridsettle.operators.reshape import unpivot_measures
 from gridsettle.operators.revisions import align_revisions, current_revision
 from gridsettle.functions.timezones import local_midnight, local_month_end, plus_hours
@@ -179,3 +180,8 @@ def extract_day_check(spark: SparkSession, source: str) -> DataFrame:
 def extract_position_drift(spark: SparkSession, source: str) -> DataFrame:
     """Per file, where positional and day-and-hour stamping disagree."""
     return extract_quality.extract_position_drift(_typed(spark, source))
+
+
+def repair_extract_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Lines of all revision files with their true hours, lost hours and surplus lines."""
+    return repair_lines(_typed(spark, source))

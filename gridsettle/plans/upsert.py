@@ -10,17 +10,20 @@ merge idempotent: merging the same batch again rewrites the same rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridsettle import duckdb_sql
 from gridsettle.config import MARKET_TZ, REVISIONS
 from gridsettle.functions.timezones import local_month_end
+from gridsettle.operators.corrections import changed_hours, corrected_readings
 from gridsettle.operators.revisions import current_revision
 from gridsettle.operators.timeline import hourly_index
-from gridsettle.plans.settlement import SettlementParams, hourly_settlement
+from gridsettle.plans.settlement import SettlementParams, hourly_settlement, require_series
 from gridsettle.sources.extracts import scan_revision_extracts
 from gridsettle.functions.parsing import instant
 from gridsettle.sources.tables import SettlementTables
@@ -90,6 +93,8 @@ def _not_among(batch: DataFrame, known: DataFrame) -> DataFrame:
 
 # The time column of each table of readings.
 READING_TIMES = {"price_readings": "delivery_start", "portfolio_readings": "delivery_datetime"}
+# Folder of the notices received.
+NOTICES = "reading_corrections"
 
 
 @dataclass(frozen=True)
@@ -149,8 +154,37 @@ class SettlementStore:
         if months:
             self._settle(spark, sorted(months))
 
+    def correct(self, notices: DataFrame) -> DataFrame:
+        """Merge notices that withdraw or correct portfolio readings, and return every stored hour they changed.
+
+        Only the months that the notices name are recomputed. Notices stay in force for
+        readings that arrive later but were published before them. Notices already
+        received change nothing.
+        """
+        spark = notices.sparkSession
+        month = local_month_end(instant("delivery_datetime"), self.params.tz).cast("string")
+        tagged = notices.withColumn("month", month).filter(F.col("month").isNotNull())
+        path, fresh = self._path(NOTICES), tagged
+        if _exists(spark, path):
+            fresh = _not_among(tagged, spark.read.schema(tagged.schema).parquet(path))
+        months = sorted(r[0] for r in tagged.select("month").distinct().collect())
+        fresh.write.mode("append").partitionBy("month").parquet(path)
+        run = uuid.uuid4().hex[:12]
+        after_path, changes_path = self._path(f"recomputed/{run}"), self._path(f"changes/{run}")
+        self._hours(spark, months).write.parquet(after_path)
+        after = spark.read.schema(self._hours(spark, months).schema).parquet(after_path)
+        before = self._stored(spark).filter(F.col("month").isin(months)) if _exists(spark, self._path("hourly")) else after.limit(0)
+        # Compared before the months are replaced, since the stored table is one of the sides.
+        changed_hours(before.drop("month"), after.drop("month")).write.parquet(changes_path)
+        self._replace(after, months)
+        return spark.read.parquet(changes_path)
+
     def _settle(self, spark: SparkSession, months: list[str]) -> None:
-        """Recompute and replace the given months.
+        """Recompute and replace the given months."""
+        self._replace(self._hours(spark, months), months)
+
+    def _hours(self, spark: SparkSession, months: list[str]) -> DataFrame:
+        """The hourly settlement of the given months from all rows received.
 
         An hour depends on readings of that hour alone, which all lie in its month, so
         only the readings of these months are read.
@@ -158,15 +192,26 @@ class SettlementStore:
         received = {name: self._received(name) for name in SettlementTables.__dataclass_fields__}
         for name in READING_TIMES:
             received[name] = received[name].filter(F.col("month").isin(months)).drop("month")
+        if _exists(spark, self._path(NOTICES)):
+            notices = spark.read.parquet(self._path(NOTICES)).filter(F.col("month").isin(months))
+            received["portfolio_readings"] = corrected_readings(received["portfolio_readings"], notices)
         hourly = hourly_settlement(SettlementTables(**received), self.params)
         month = local_month_end("delivery_start", self.params.tz).cast("string")
-        hours = hourly.withColumn("month", month).filter(F.col("month").isin(months))
-        marks = spark.createDataFrame([(m,) for m in months], "month string")
-        _replace_partitions(hours.unionByName(marks, allowMissingColumns=True), self._path("hourly"), "month")
+        return hourly.withColumn("month", month).filter(F.col("month").isin(months))
+
+    def _replace(self, hours: DataFrame, months: list[str]) -> None:
+        """Put `hours` in place of all stored hours of the given months."""
+        if months:
+            marks = hours.sparkSession.createDataFrame([(m,) for m in months], "month string")
+            _replace_partitions(hours.unionByName(marks, allowMissingColumns=True), self._path("hourly"), "month")
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self._path("hourly")).filter(F.col("delivery_start").isNotNull()).withColumn(
+            "month", F.col("month").cast("string"))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The stored hourly settlement, without the partition column."""
-        return spark.read.parquet(self._path("hourly")).filter(F.col("delivery_start").isNotNull()).drop("month")
+        return self._stored(spark).drop("month")
 
 
 def current_revision_upsert(spark: SparkSession, source: str, order: tuple[str, ...] = ("V2", "V0", "V1")) -> DataFrame:
@@ -207,3 +252,29 @@ def settlement_upsert(spark: SparkSession, source: str, published_before: str =
     store.merge(late_prices, late_volumes)
     store.merge(late_prices, late_volumes)
     return store.table(spark)
+
+
+def settlement_corrections(spark: SparkSession, source: str) -> DataFrame:
+    """Store the hourly settlement, apply all correction notices to it, and return every hour they changed."""
+    from gridsettle.session import new_run_dir
+    from gridsettle.sources.tables import CORRECTIONS, read_table
+
+    tables = SettlementTables.load(spark, source)
+    require_series(tables, SettlementParams())
+    store = SettlementStore(new_run_dir(spark, "settlement"), tables)
+    store.merge(tables.price_readings, tables.portfolio_readings)
+    return store.correct(read_table(spark, source, CORRECTIONS))
+
+
+# DuckDB statement of the changed hours: settlement of the raw and of the corrected readings, compared.
+SETTLEMENT_CORRECTIONS_SQL = f"""
+SELECT portfolio_id, balance_zone, delivery_start,
+       CASE WHEN b.h IS NULL THEN 'inserted' WHEN a.h IS NULL THEN 'deleted' ELSE 'updated' END AS change,
+       b.h.pnl_balancing_portfolio AS pnl_before, a.h.pnl_balancing_portfolio AS pnl_after,
+       b.h.odchylka_mnozstvi AS deviation_before, a.h.odchylka_mnozstvi AS deviation_after
+FROM (SELECT portfolio_id, balance_zone, delivery_start, h FROM ({duckdb_sql.statement("hourly_settlement")}) h) b
+FULL JOIN (SELECT portfolio_id, balance_zone, delivery_start, h FROM ({
+    duckdb_sql.with_tables(duckdb_sql.statement("hourly_settlement"), {"portfolio_readings": duckdb_sql.statement("corrected_readings")})
+}) h) a USING (portfolio_id, balance_zone, delivery_start)
+WHERE a.h IS DISTINCT FROM b.h
+"""

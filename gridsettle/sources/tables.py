@@ -11,6 +11,7 @@ PRICE_CATALOG = "price_catalog"
 PRICE_READINGS = "price_readings"
 PORTFOLIO_CATALOG = "portfolio_catalog"
 PORTFOLIO_READINGS = "portfolio_readings"
+CORRECTIONS = "reading_corrections"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -28,6 +28,8 @@ CASES = [
     (jobs.pnl_revision_impact, "pnl_revision_impact"),
     (jobs.deviation_attribution, "deviation_attribution"),
     (jobs.spot_purchase_cost, "spot_purchase_cost"),
+    (jobs.panel_chart_points, "panel_chart_points"),
+    (jobs.settlement_carried_prices, "settlement_carried_prices"),
     (market.scan_revision_csv, "revision_rows"),
     (market.stamped_positional, "hourly_index"),
     (market.stamped_keyed, "hourly_index_keyed"),
