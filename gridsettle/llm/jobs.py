@@ -81,7 +81,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     training = documents.where(_fold(5) != 0)
     labels = _table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
     languages = language.learn_languages(training)
-    model = toxicity.learn_toxicity(training.select("doc_id", "text").join(labels, "doc_id"), languages)
+    model = toxicity.learn_toxicity(training, labels, languages)
     return toxicity.score_toxicity(documents, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -21,8 +21,6 @@ from gridsettle.llm.language import LanguageModel
 
 # Labelled documents of each class that the classifier is fitted on, on average.
 SAMPLE_DOCUMENTS = 2500
-# Longer texts are left out of the sample, so its size is bounded; they are scored like others.
-MOST_SAMPLE_CHARACTERS = 100_000
 VOCABULARY_BITS = 16
 EMBEDDING = 12
 FILTERS = 12
@@ -102,6 +100,19 @@ class ToxicityModel:
         """Multiply out embeddings and filters, so that scoring only looks up and adds."""
         self.answers = [[(self.embedding @ f).astype(np.float32) for f in width] for width in self.filters]
 
+    def logits_of_words(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log odds of toxicity before thresholds, from the hashed words of all texts and each text's number of words."""
+        row, begin, end = _spaced(words, counts)
+        spans = np.column_stack([begin, end]).ravel()
+        pooled = []
+        for taps in self.answers:
+            answer = taps[0][row[:, 0]] + taps[0][row[:, 1]]
+            for offset, tap in enumerate(taps[1:], 1):
+                answer[:-offset] += tap[row[offset:, 0]]
+                answer[:-offset] += tap[row[offset:, 1]]
+            pooled.append(np.maximum.reduceat(answer, spans, axis=0)[::2])
+        return np.maximum(np.concatenate(pooled, 1), 0) @ self.weight + self.bias
+
     def logits(self, texts: list[str]) -> np.ndarray:
         """Log odds of toxicity before thresholds."""
         out = np.zeros(len(texts))
@@ -109,16 +120,7 @@ class ToxicityModel:
         for last, text in enumerate(texts, 1):
             size += len(text)
             if size >= BLOCK_BYTES or last == len(texts):
-                row, begin, end = _spaced(*hashed_words(texts[first:last]))
-                spans = np.column_stack([begin, end]).ravel()
-                pooled = []
-                for taps in self.answers:
-                    answer = taps[0][row[:, 0]] + taps[0][row[:, 1]]
-                    for offset, tap in enumerate(taps[1:], 1):
-                        answer[:-offset] += tap[row[offset:, 0]]
-                        answer[:-offset] += tap[row[offset:, 1]]
-                    pooled.append(np.maximum.reduceat(answer, spans, axis=0)[::2])
-                out[first:last] = np.maximum(np.concatenate(pooled, 1), 0) @ self.weight + self.bias
+                out[first:last] = self.logits_of_words(*hashed_words(texts[first:last]))
                 first, size = last, 0
         return out
 
@@ -130,8 +132,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(np.clip(shift - self.logits(texts), -500, 500)))
 
 
-def fit(texts: list[str], toxic: np.ndarray, languages: LanguageModel, seed: int = 11) -> ToxicityModel:
-    """Train on labelled texts and set thresholds on a part held back."""
+def fit(documents: list[np.ndarray], names: list[str], toxic: np.ndarray, languages: LanguageModel, seed: int = 11) -> ToxicityModel:
+    """Train on the hashed words of labelled texts and set thresholds by language on a part held back.
+
+    Without a toxic example nothing can be learned, and every text scores near 0.
+    """
     rng = np.random.default_rng(seed)
     shape = (_PAD + 1, EMBEDDING)
     parameters = [rng.normal(0, 0.1, shape)]
@@ -140,8 +145,7 @@ def fit(texts: list[str], toxic: np.ndarray, languages: LanguageModel, seed: int
     parameters[0][_PAD] = 0
     mean = [np.zeros_like(p) for p in parameters]
     square = [np.zeros_like(p) for p in parameters]
-    documents = [hashed_words([text])[0] for text in texts]
-    held_back = rng.random(len(texts)) < CALIBRATION_SHARE
+    held_back = rng.random(len(documents)) < CALIBRATION_SHARE
     training = np.flatnonzero(~held_back)
     balance = np.where(toxic > 0, 0.5 / max(toxic[training].mean(), 1e-3), 0.5 / max(1 - toxic[training].mean(), 1e-3)) if len(training) else toxic
     step = 0
@@ -180,16 +184,18 @@ def fit(texts: list[str], toxic: np.ndarray, languages: LanguageModel, seed: int
                 p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
     embedding, *filters, weight, bias = parameters
     model = ToxicityModel(embedding, filters, weight, float(bias[0]), {"": 0.0}, languages)
+    if not toxic.any():
+        model.weight, model.bias = np.zeros_like(weight), -30.0
     model.prepare()
-    held = [t for t, h in zip(texts, held_back, strict=True) if h]
-    _calibrate(model, held, toxic[held_back])
+    if toxic.any() and held_back.any():
+        held = [d for d, h in zip(documents, held_back, strict=True) if h]
+        _calibrate(model, held, np.array(names)[held_back], toxic[held_back])
     return model
 
 
-def _calibrate(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> None:
+def _calibrate(model: ToxicityModel, documents: list[np.ndarray], names: np.ndarray, toxic: np.ndarray) -> None:
     """Set the threshold of each language, and of all together, where precision and recall are best."""
-    logits = model.logits(texts)
-    names = np.array(model.languages.predict(texts)[0])
+    logits = np.concatenate([model.logits_of_words(d, np.array([len(d)])) for d in documents])
     for name in ["", *sorted(set(names))]:
         own = (names == name) | (name == "")
         if name and toxic[own].sum() < LEAST_CALIBRATION or not own.any():
@@ -204,19 +210,33 @@ def _calibrate(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> Non
         model.thresholds[name] = float(edges[places[len(places) // 2]])
 
 
-def learn_toxicity(labelled: DataFrame, languages: LanguageModel, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Fit the classifier on rows of (doc_id, text, toxic); rows without a text or label are left out.
+def learn_toxicity(documents: DataFrame, labels: DataFrame, languages: LanguageModel, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """Fit the classifier on `documents` (doc_id, text) with `labels` (doc_id, toxic); others are left out.
 
-    About `sample_documents` documents of each class are used, chosen by a hash of doc_id.
+    About `sample_documents` labels of each class are used, chosen by a hash of doc_id.
+    So few ids are broadcast, and their texts are hashed to words where they are read.
+    Without toxic labels, every text scores near 0.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1))
+    usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     n = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, sample_documents / n.get(1, 1))).otherwise(min(1.0, sample_documents / n.get(0, 1)))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) < share * (1 << 30)
-    sample = usable.where(chosen & (F.length("text") <= MOST_SAMPLE_CHARACTERS)).select("text", "toxic", "doc_id").toArrow()
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) < share * (1 << 30))
+    shared = documents.sparkSession.sparkContext.broadcast(languages)  # of fixed size
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            if texts:
+                words = [hashed_words([t])[0].astype("<u2").tobytes() for t in texts]
+                columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(list(shared.value.predict(texts)[0]), pa.string()), pa.array(words, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "name", "words"])
+
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = texts.select(F.col("doc_id").cast("long"), "toxic", "text").mapInArrow(hash_texts, "doc_id long, toxic int, name string, words binary").toArrow()
     # Any order of arrival gives the same model.
-    rows = sorted(zip(*(sample.column(c).to_pylist() for c in ("doc_id", "text", "toxic")), strict=True), key=repr)
-    return fit([r[1] for r in rows], np.array([r[2] for r in rows], float), languages)
+    rows = sorted(zip(*(sample.column(c).to_pylist() for c in ("doc_id", "words", "toxic", "name")), strict=True))
+    hashed = [np.frombuffer(words, "<u2").reshape(-1, 2).astype(np.int32) for _, words, _, _ in rows]
+    return fit(hashed, [r[3] for r in rows], np.array([r[2] for r in rows], float), languages)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,16 @@ def test_packing_keeps_every_token_in_its_place(documents, tokenizer_json):
     assert len(ends) <= 1.05 * fewest + 1
 
 
+def test_long_gaps_have_the_same_tokens(tokenizer_json):
+    from tokenizers import Tokenizer
+
+    encoder, tokenizer = packing.byte_level_encoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    gap = packing.LONGEST_GAP
+    for text in ("a" + " " * gap + "b", " " * (gap + 1), "\n" * gap + "\tx", " " * gap + "\n" + " " * (gap + 3) + "é 1"):
+        assert np.frombuffer(packing.encode(encoder, text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(packing.encode(encoder, "a" + " " * 3_000_000 + "b")) > 8
+
+
 def test_best_fit_takes_the_tightest_gap_and_closes_the_fullest():
     sequences = packing.OpenSequences(10, 2, iter(range(9)))
     assert [sequences.place(n) for n in (7, 5, 3, 9, 5)] == [(0, 0), (1, 0), (0, 7), (2, 0), (1, 5)]
@@ -72,7 +83,7 @@ def test_language_by_shortest_code(spark):
     greek, latin = [lines(i, 80).translate(str.maketrans("abcdefghij", "αβγδεζηθικ")) for i in range(20)], [lines(i, 80) for i in range(20)]
     labelled = spark.createDataFrame([(i, t, k) for k, own in (("el", greek), ("la", latin)) for i, t in enumerate(own)] + [(99, None, "la"), (98, "x", None)], "doc_id long, text string, lang string")
     model = language.learn_languages(labelled)
-    texts = [lines(77, 30), greek[0][:40], None, "", "12 34", "\x00\x01 Ж" * 50]
+    texts = [lines(77, 30), greek[0][:40], None, "", "12 34 ½²Ⅷ", "\x00\x01 Ж" * 50]
     found = language.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found[:5]] == ["la", "el", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found) and found[5].bits_per_byte > found[0].bits_per_byte
@@ -186,12 +197,38 @@ def test_toxicity_learns_words_and_beginnings():
     rng = np.random.default_rng(0)
     texts = [lines(i, 60) + (f" {insult[i % 2]}{rng.choice(['', 'en', 'er'])} and more" if i % 3 == 0 else "") for i in range(600)]
     labels = np.array([float(i % 3 == 0) for i in range(600)])
-    model = toxicity.fit(texts[:500], labels[:500], language.NOTHING_LEARNED)
+    hashed = [toxicity.hashed_words([t])[0] for t in texts]
+    model = toxicity.fit(hashed[:500], ["und"] * 500, labels[:500], language.NOTHING_LEARNED)
     scores = model.scores([*texts[500:], None, ""])
     assert ((scores[:100] >= 0.5) == labels[500:]).mean() > 0.95
     assert 0 <= scores[100] == scores[101] < 0.5
 
 
+def test_toxicity_reads_only_the_sampled_texts(spark):
+    texts = [lines(i, 30) + (" grumlok" if i % 2 else "") for i in range(200)] + ["grumlok " * 20_000, None]  # made-up insult
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = table.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    shuffled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        model = toxicity.learn_toxicity(table, labels, language.NOTHING_LEARNED)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", shuffled)
+    assert model.scores([texts[1]])[0] > model.scores([texts[0]])[0]
+    unlabelled = toxicity.learn_toxicity(table, labels.limit(0), language.NOTHING_LEARNED)
+    assert max(unlabelled.scores(["x y", texts[1], None])) < 0.01
+
+
+def test_neighbours_of_vectors_without_structure(spark):
+    vectors = np.random.default_rng(4).normal(size=(40_000, 64))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(40_000), "embedding": list(vectors)})).repartition(8)
+    asked = np.random.default_rng(5).normal(size=(60, 64))  # not among them
+    queries = spark.createDataFrame(pa.table({"vec_id": np.arange(60) + 10**6, "embedding": list(asked)}))
+    found = {(r.query_id - 10**6, r.vec_id) for r in neighbours.nearest_neighbours(table, queries).collect()}
+    true = {(q, int(i)) for q, x in enumerate(asked) for i in np.argsort(((vectors - x) ** 2).sum(1))[:10]}
+    assert len(found) == 600 and len(found & true) >= 0.9 * 600
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.repeat(rng.normal(size=(60, 24)), 10, 0) + rng.normal(0, 0.2, (600, 24))
