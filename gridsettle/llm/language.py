@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 # Stands before every text; no UTF-8 text holds this byte.
 BOUNDARY = 0xFF
 DEPTH = 3
+# Candidates for letters: these also hold numbers such as "½", which are no letters.
 LETTER = re.compile(r"[^\W\d_]")
 BLOCK_BYTES = 1 << 20
 
@@ -77,7 +78,7 @@ class LanguageModel:
         The probability treats every language as equally likely beforehand.
         """
         names, scores, rates = [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
-        rows = [i for i, t in enumerate(texts) if t and self.languages and LETTER.search(t)]
+        rows = [i for i, t in enumerate(texts) if t and self.languages and any(m[0].isalpha() for m in LETTER.finditer(t))]
         lengths = self.code_lengths([texts[i] for i in rows])
         for i, bits in zip(rows, lengths, strict=True):
             best = int(bits.argmin())

@@ -9,6 +9,7 @@ its partial distance shows, by a hypothesis test, that it can't be among the nea
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ NEIGHBOURS = 10
 # Vectors that the centres are fitted on, on average.
 SAMPLE_VECTORS = 20_000
 MOST_LISTS = 1024
-# Share of the lists that a search reads, and the least number of lists and vectors.
-PROBED_SHARE = 0.2
+# Queries whose true neighbours are looked up, and the share of these that the lists read must hold.
+MEASURED_QUERIES = 100
+LISTED_NEIGHBOURS = 0.97
+# The least number of lists and vectors that a search reads.
 LEAST_LISTS = 8
 LEAST_VECTORS = 2000
 # Vectors and queries that meet in one group.
@@ -91,21 +94,54 @@ def nearest_of(query: np.ndarray, rotated: np.ndarray, vectors: np.ndarray, rota
     return ids[kept][order], distances[order]
 
 
+def lists_to_read(listed: DataFrame, queries: pa.Table, centres: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a search must read, measured on some `queries`.
+
+    Their true neighbours are found among all vectors. The answer is the least number of
+    lists that hold LISTED_NEIGHBOURS of them, so it follows the data: few for clustered
+    vectors, many for vectors without structure.
+    """
+    asked, ids = _matrix(queries.combine_chunks().to_batches()[0]), np.asarray(queries.column("vec_id"))
+    shared = listed.sparkSession.sparkContext.broadcast((asked, ids))  # MEASURED_QUERIES vectors
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, own = shared.value
+        best = np.full((len(own), k), np.inf), np.zeros((len(own), k), np.int64)
+        for batch in batches:
+            if len(batch):
+                distances = _distances(queries, _matrix(batch))
+                distances[own[:, None] == np.asarray(batch.column("vec_id"))] = np.inf
+                lists = np.broadcast_to(np.asarray(batch.column("list")), distances.shape)
+                both = [np.concatenate([b, new], 1) for b, new in zip(best, (distances, lists), strict=True)]
+                order = np.argpartition(both[0], k - 1, 1)[:, :k]
+                best = tuple(np.take_along_axis(b, order, 1) for b in both)
+        query = np.repeat(np.arange(len(own)), k)
+        found = pa.RecordBatch.from_pydict({"query": query, "distance": best[0].ravel(), "list": best[1].ravel()})
+        yield found.filter(pa.array(np.isfinite(best[0].ravel())))
+
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "list"))
+    found = listed.mapInArrow(nearest, "query long, distance double, list long").withColumn("rank", rank).where(F.col("rank") <= k)
+    places = np.argsort(np.argsort(_distances(asked, centres), 1, kind="stable"), 1)
+    needed = sorted(places[r["query"], r["list"]] + 1 for r in found.select("query", "list").collect())
+    return int(needed[ceil(LISTED_NEIGHBOURS * len(needed)) - 1]) if needed else 1
+
+
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The `k` nearest vectors of `embeddings` (vec_id, embedding) for each of `queries`.
 
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance between the
     original vectors; nearest first, ties to smaller vec_id. A vector is no neighbour
     of a query with its own vec_id. Vectors that are null, zero, of unusual length or
-    hold null or non-finite values take no part, on either side. Of queries with equal
-    vec_id one is searched. Fewer than `k` candidates are all returned; without
+    hold null or non-finite values take no part, on either side. Queries need not be among
+    the embeddings; of queries with equal vec_id one is searched. Fewer than `k` candidates are all returned; without
     candidates or queries there are no rows.
     """
     spark = embeddings.sparkSession
     vectors = stored(usable_vectors(embeddings), "vectors")
     n = vectors.count()
+    nothing = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if not n:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return nothing
     chosen = F.pmod(F.xxhash64("vec_id", F.lit("centres")), F.lit(1 << 30)) < min(1.0, SAMPLE_VECTORS / n) * (1 << 30)
     sample = vectors.where(chosen).orderBy("vec_id").toArrow().combine_chunks()
     sample = _matrix(sample.to_batches()[0]) if len(sample) else _matrix(vectors.limit(1).toArrow().to_batches()[0])
@@ -125,9 +161,15 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = NEIGH
     for row in listed.groupBy("list").count().collect():  # a row per list
         sizes[row["list"]] = row["count"]
 
+    asked = usable_vectors(queries).where(F.size("embedding") == dimensions)
+    asked = stored(asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "queries")
+    measured = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES).toArrow()
+    if not len(measured):
+        return nothing
+    least = max(LEAST_LISTS, lists_to_read(listed, measured, centres, k))
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per query and list to search: the nearest lists, more where they hold few vectors."""
-        least = max(LEAST_LISTS, round(PROBED_SHARE * len(sizes)))
         for batch in batches:
             if len(batch):
                 near = np.argsort(_distances(_matrix(batch), shared.value[0]), 1, kind="stable")
@@ -136,8 +178,6 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = NEIGH
                 query, place = np.nonzero(probed)
                 yield batch.take(pa.array(query)).append_column("list", pa.array(near[query, place], pa.int32()))
 
-    own_ids = queries.select(F.col("vec_id").cast("long")).distinct()
-    asked = vectors.join(own_ids, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     probes = stored(asked.mapInArrow(probe, f"{VECTOR}, list int"), "probes")
     asked_of = {row["list"]: row["count"] for row in probes.groupBy("list").count().collect()}
 

@@ -8,6 +8,7 @@ Free space is kept as a bit set, so a placement costs one shift and one lookup.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import count
@@ -26,6 +27,10 @@ END_OF_DOCUMENT = (0).to_bytes(4, "little")
 # How byte-level BPE splits a text before it merges bytes.
 TOKEN_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+# Longer runs of white space overflow the stack of the pattern's engine.
+LONGEST_GAP = 100_000
+_LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}+" % LONGEST_GAP)
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -48,6 +53,17 @@ def byte_level_encoder(tokenizer_json: str):
     return tiktoken.Encoding("byte-level", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoder, text: str) -> bytes:
+    """The token ids of a text as little-endian 32-bit numbers.
+
+    A long run of white space is one word but for its last character, which goes with
+    what follows. So a text cut there has the same ids, and the run then ends its part.
+    """
+    cuts = [m.end() - 1 for m in _LONG_GAP.finditer(text) if m.end() < len(text)] if len(text) > LONGEST_GAP else []
+    parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
+    return b"".join(encoder.encode_to_numpy(part, allowed_special="all").astype("<u4").tobytes() for part in parts)
+
+
 def _cut(length: int, size: int) -> Iterator[tuple[int, int]]:
     """Starts and lengths of the pieces of a document: whole sequences after a shorter first piece."""
     start, end = 0, length % size or min(length, size)
@@ -116,7 +132,7 @@ def pack(
         for batch in batches:
             out: list[list] = [[] for _ in range(6)]
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + END_OF_DOCUMENT
+                ids = encode(encoder, text or "") + END_OF_DOCUMENT
                 for piece, (start, length) in enumerate(_cut(len(ids) // 4, sequence_tokens)):
                     part = ids[4 * start : 4 * (start + length)]
                     for column, value in zip(out, (doc_id, piece, start, length, zlib.crc32(part), part), strict=True):
