@@ -56,16 +56,20 @@ def running_total(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     )
 
 
-def row_hash() -> Column:
-    """Identifies a document by its doc_id and text, which tells apart all but repeated rows."""
-    return F.xxhash64(F.col("doc_id"), F.col("text"))
+# Type of `row_key`.
+ROW_KEY = "struct<first:long,second:long>"
+
+
+def row_key(documents: DataFrame) -> Column:
+    """Identifies a row of `documents` by 128 bits hashed from all its columns; only repeated rows share it."""
+    return F.struct(F.xxhash64(*documents.columns).alias("first"), F.xxhash64(F.lit(1), *documents.columns).alias("second"))
 
 
 def decided(documents: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Join each different document, as column `document`, to its row of `decisions` (row_hash unique).
+    """Join each different row of `documents`, as column `document`, to its row of `decisions` (row_key unique).
 
-    Documents without a decision go, and of repeated rows one stays.
+    Rows without a decision go, and of repeated rows one stays.
     """
-    whole = documents.select(F.struct("*").alias("document"), row_hash().alias("row_hash"))
-    first = F.row_number().over(Window.partitionBy("row_hash").orderBy("row_hash"))
-    return whole.join(decisions, "row_hash").withColumn("_copy", first).where("_copy = 1").drop("_copy")
+    whole = documents.select(F.struct("*").alias("document"), row_key(documents).alias("row_key"))
+    first = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return whole.join(decisions, "row_key").withColumn("_copy", first).where("_copy = 1").drop("_copy")

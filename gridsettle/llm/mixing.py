@@ -13,7 +13,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import decided, row_hash, running_total, stored, words
+from gridsettle.llm.common import decided, row_key, running_total, stored, words
 
 # Weights of the sources in the order of their names, over again from the start.
 WEIGHTS = (5, 2, 1)
@@ -50,17 +50,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
 def mix_schedule(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """Decide how often and when each of `documents` (doc_id, source, text) enters the mix.
 
-    One row per row: doc_id, row_hash (of doc_id and text), source, size (words),
+    One row per row: doc_id, row_key (of all columns), source, size (words),
     source_size, target (words of its source in the mix) and finishes, the virtual
     times of its copies in the mix; none if it is left out. A null or empty text has
     size 0. A null source comes last. Repeated rows are scheduled one by one. Reruns
     agree. Other columns are ignored; an empty table gives no rows.
     """
-    sized = documents.select(F.col("doc_id").cast("long"), "source", row_hash().alias("row_hash"), F.size(words(F.col("text"))).cast("long").alias("size"))
+    sized = documents.select(F.col("doc_id").cast("long"), "source", row_key(documents).alias("row_key"), F.size(words(F.col("text"))).cast("long").alias("size"))
     sized = stored(sized, "sized-documents")
     bits = max(1, ceil(log2(max(1, sized.count()) / ROWS_PER_BUCKET)))
     targets = stored(source_targets(sized, weights, most_repeats), "targets")
-    ticket = F.xxhash64("row_hash", F.lit("mix"))
+    ticket = F.xxhash64("row_key", F.lit("mix"))
     drawn = sized.withColumns({"ticket": ticket, "bucket": F.shiftrightunsigned(ticket, 64 - bits)})
     handed = running_total(drawn, ["source"], "bucket", ["ticket", "doc_id", "size"], "size", "handed_out")
     named = targets.withColumnRenamed("source", "_source")
@@ -70,7 +70,7 @@ def mix_schedule(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_
         return F.try_divide(repeat * F.col("source_size") + F.col("handed_out"), "target")
 
     finishes = F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), finish)
-    queued = queued.select("doc_id", "row_hash", "source", "size", "source_size", "target", finishes.alias("all_finishes"))
+    queued = queued.select("doc_id", "row_key", "source", "size", "source_size", "target", finishes.alias("all_finishes"))
     queued = stored(queued, "queued-documents")
     end = _end_of_mix(queued)
     within = F.when(F.col("size") > 0, F.filter("all_finishes", lambda t: t <= end))
@@ -100,6 +100,6 @@ def mix_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most
     partitions of the result.
     """
     schedule = mix_schedule(documents, weights, most_repeats).where(F.size("finishes") > 0)
-    copies = schedule.groupBy("row_hash").agg(F.flatten(F.collect_list("finishes")).alias("finishes"))
-    mixed = decided(documents, copies).select("document", "row_hash", F.explode("finishes").alias("finish"))
-    return mixed.orderBy("finish", "row_hash").select("document.*")
+    copies = schedule.groupBy("row_key").agg(F.flatten(F.collect_list("finishes")).alias("finishes"))
+    mixed = decided(documents, copies).select("document", "row_key", F.explode("finishes").alias("finish"))
+    return mixed.orderBy("finish", "row_key").select("document.*")

@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridsettle.llm.arrow_words import text_blocks
+
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 4096
 # Documents whose pieces one task packs; every task leaves some sequences part-filled.
@@ -129,7 +131,7 @@ def pack(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(shared.value)
-        for batch in batches:
+        for batch in text_blocks(batches):
             out: list[list] = [[] for _ in range(6)]
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
                 ids = encode(encoder, text or "") + END_OF_DOCUMENT

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridsettle.llm.common import decided, row_hash, stored
+from gridsettle.llm.common import ROW_KEY, decided, row_key, stored
 from gridsettle.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -57,16 +57,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint of every row of `documents` (doc_id, text), and a hash of both columns."""
+    """doc_id and fingerprint of every row of `documents` (doc_id, text), and its key."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
-            columns = [batch.column("doc_id"), batch.column("row_hash"), pa.array(found, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_hash", "fingerprint"])
+            columns = [batch.column("doc_id"), batch.column("row_key"), pa.array(found, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), row_hash().alias("row_hash"), "text").mapInArrow(
-        compute, "doc_id long, row_hash long, fingerprint long"
+    return documents.select(F.col("doc_id").cast("long"), row_key(documents).alias("row_key"), "text").mapInArrow(
+        compute, f"doc_id long, row_key {ROW_KEY}, fingerprint long"
     )
 
 
@@ -92,7 +92,7 @@ def _links(distinct: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group `documents` (doc_id, text) whose fingerprints are linked by steps of two bits or fewer.
 
-    One row per row of `documents`: doc_id, row_hash (of doc_id and text), fingerprint,
+    One row per row of `documents`: doc_id, row_key (of all columns), fingerprint,
     component_id, the smallest doc_id of its group, and root, a fingerprint that tells
     groups apart also where documents share a doc_id. Null and empty texts share
     fingerprint 0 and so form one group. A null doc_id is never the smallest unless the
@@ -106,7 +106,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     )
     groups = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = stored(grouped.join(groups, "root").select("fingerprint", "component_id", "root"), "classes")
-    return rows.join(classes, "fingerprint").select("doc_id", "row_hash", "fingerprint", "component_id", "root")
+    return rows.join(classes, "fingerprint").select("doc_id", "row_key", "fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -115,6 +115,6 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     Of repeated rows one stays.
     """
     classes = near_duplicates(documents, shingle_words)
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_hash")).alias("best")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("best")
     kept = classes.groupBy("root").agg(best)
-    return decided(documents, kept.select("best.row_hash")).select("document.*")
+    return decided(documents, kept.select("best.row_key")).select("document.*")

@@ -354,6 +354,13 @@ def test_der_keys_need_lengths_that_add_up():
     assert not secret_scan.is_key(bytes([0x30, len(body) - 1]) + body)
 
 
+def test_rows_that_differ_in_source_stay_apart(spark):
+    text = lines(1, 50)
+    rows = [(1, text, None, s, 1, "?") for s in ("books", "web")] + [(i, lines(i, 50), None, ("books", "web")[i % 2], 1, "?") for i in range(2, 40)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, DOCUMENTS), weights=(1, 1), most_repeats=1)
+    assert {r.source for r in mixed.where("doc_id = 1").collect()} == {"books", "web"}
+
+
 def test_empty_tables_give_no_rows(documents, tokenizer_json):
     empty = documents.limit(0)
     for result in (
