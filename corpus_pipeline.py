@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and pack the documents into token sequences of fixed length."""
-    return pack(docs, default_tokenizer())
+    """Cut and pack the documents into token sequences of fixed length, with the ids of every piece."""
+    return pack(docs, default_tokenizer(), include_ids=True)
 
 
 STAGES = [
