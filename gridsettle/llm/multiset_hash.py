@@ -70,9 +70,13 @@ def deleted(whole: Column, part: Column) -> Column:
 
 def _square(lanes: Column) -> Column:
     """The squared length of a vector of clauses, each of which adds 1 or -1 to every lane."""
-    n = F.element_at(lanes, PLAIN_LANES + 1)
-    counts = F.slice(lanes, PLAIN_LANES + 2, 64 * CLAUSE_HASHES)
-    return F.aggregate(counts, F.lit(0.0), lambda total, c: total + (2 * c - n).cast("double") * (2 * c - n))
+
+    def total(own: Column) -> Column:
+        n = F.element_at(own, PLAIN_LANES + 1)
+        signed = F.transform(F.slice(own, PLAIN_LANES + 2, 64 * CLAUSE_HASHES), lambda c: (2 * c - n).cast("double"))
+        return F.aggregate(signed, F.lit(0.0), lambda so_far, x: so_far + x * x)
+
+    return _once(lanes, total)
 
 
 def likeness(a: Column, b: Column) -> Column:
