@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsettle.llm.arrow_words import blocks, byte_kinds, split_words, text_blocks
-from gridsettle.llm.common import stored
+from gridsettle.llm.common import batches_of, stored
 
 MOST_WORDS = 3
 LEAST_OCCURRENCES = 10
@@ -27,6 +27,8 @@ MOST_INSIDE = 50
 PHRASES_PER_LANGUAGE = 2000
 # The marks of frequent phrases take two to this power of bits.
 MARK_BITS = 26
+# Documents that are sent to a Python worker at a time; their occurrences take several times the texts' memory.
+BATCH_DOCUMENTS = 1000
 # Occurrences that are joined at a time.
 BLOCK_OCCURRENCES = 250_000
 
@@ -109,12 +111,13 @@ def count_phrases(documents: DataFrame, most_words: int = MOST_WORDS, least: int
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     relation, extend = texts, word_occurrences
     counts = []
-    for length in range(1, most_words + 1):
-        groups = relation.mapInArrow(extend, RELATION).select("lang", F.explode("phrase").alias("phrase")).groupBy("lang", "phrase").agg(F.count("*").alias("occurrences"))
-        counts.append(stored(groups.where(F.col("occurrences") >= (least if length > 1 else 1)), f"phrases-{length}"))
-        if length < most_words:
-            keep = keep_marked(mark(counts[-1].where(F.col("occurrences") >= least)), extend)
-            relation, extend = stored(relation.mapInArrow(keep, RELATION), f"occurrences-{length}"), join_adjacent
+    with batches_of(documents.sparkSession, BATCH_DOCUMENTS):
+        for length in range(1, most_words + 1):
+            groups = relation.mapInArrow(extend, RELATION).select("lang", F.explode("phrase").alias("phrase")).groupBy("lang", "phrase").agg(F.count("*").alias("occurrences"))
+            counts.append(stored(groups.where(F.col("occurrences") >= (least if length > 1 else 1)), f"phrases-{length}"))
+            if length < most_words:
+                keep = keep_marked(mark(counts[-1].where(F.col("occurrences") >= least)), extend)
+                relation, extend = stored(relation.mapInArrow(keep, RELATION), f"occurrences-{length}"), join_adjacent
     every = [c.withColumn("words", F.lit(i)) for i, c in enumerate(counts, 1)]
     whole = every[0]
     for longer in every[1:]:
