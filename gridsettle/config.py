@@ -23,6 +23,14 @@ DEFAULT_DT_TO = "2023-01-31 00:00:00+01:00"
 DEFAULT_CHART_TO = "2024-03-31 23:00:00+02:00"
 DEFAULT_CHART_WIDTH = 900
 
+# Default ranges, both ends inclusive, of the P&L range report.
+DEFAULT_RANGES = [
+    ("2023-01-01 00:00:00+01:00", "2023-01-31 00:00:00+01:00"),
+    ("2023-01-01 00:00:00+01:00", "2023-12-31 23:00:00+01:00"),
+    ("2023-03-26 03:00:00+02:00", "2023-10-29 02:00:00+02:00"),
+    ("2023-11-15 07:00:00+01:00", "2024-03-31 23:00:00+02:00"),
+]
+
 # Hours for which a missing price is carried forward.
 DEFAULT_PRICE_MAX_AGE = 24
 

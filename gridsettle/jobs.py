@@ -22,8 +22,12 @@ from gridsettle.config import (
     DEFAULT_DT_TO,
     DEFAULT_KNOWN_AT,
     DEFAULT_PRICE_MAX_AGE,
+    HOURLY_KEY,
+    HOURLY_RENAMES,
+    PORTFOLIO_NAMES,
+    PRICE_NAMES,
 )
-from gridsettle.operators import forecast, reports
+from gridsettle.operators import forecast, reports, republished
 from gridsettle.operators.line_repair import repair_lines
 from gridsettle.operators.revisions import current_revision
 from gridsettle.operators.settlement import align_families as align_inputs
@@ -35,6 +39,9 @@ from gridsettle.plans.settlement import (
     aligned_hours,
     day_ahead_prices,
     market_hours,
+    portfolio_readings,
+    price_readings,
+    require_series,
     settlement_parts,
     zone_count,
 )
@@ -68,6 +75,16 @@ def settlement_as_known_at(spark: SparkSession, source: str, known_at: str = DEF
     return _settled(spark, source, SettlementParams(as_of=as_of, known_at=known_at))
 
 
+def settlement_history(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Hourly settlement after every publication at once, with the span in which each version was the known one.
+
+    The versions known at a cutoff are what `settlement_as_known_at` gives for it.
+    """
+    tables, params = SettlementTables.load(spark, source), SettlementParams(as_of=as_of)
+    require_series(tables, params)
+    return republished.settlement_versions(market_hours(tables, params), price_readings(tables, params), portfolio_readings(tables, params))
+
+
 # DuckDB statement of point-in-time settlement with the default cutoff, 2024-03-31 12:00 UTC.
 SETTLEMENT_AS_KNOWN_AT_SQL = duckdb_sql.with_tables(duckdb_sql.statement("hourly_settlement"), {
     "price_readings": "SELECT * FROM price_readings WHERE published_at <= TIMESTAMPTZ '2024-03-31 12:00:00+00:00'",
@@ -220,6 +237,17 @@ def pnl_revision_impact(spark: SparkSession, source: str) -> DataFrame:
                        (F.col("pnl_current") - F.col("pnl_v0") + F.lit(0.0)).alias("impact"), "changed_hours")
 
 
+def latest_reading_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly P&L by segment if republished readings resolve to their latest value instead of their maximum."""
+    tables, params = SettlementTables.load(spark, source), SettlementParams()
+    require_series(tables, params)
+    zone_hour = ["balance_zone", "delivery_start"]
+    prices = republished.pivot_largest_and_latest(price_readings(tables, params), zone_hour, PRICE_NAMES)
+    zone_hours = broadcast_if_bounded(market_hours(tables, params).join(prices, zone_hour), zone_count(tables) * params.window_hours())
+    volumes = republished.pivot_largest_and_latest(portfolio_readings(tables, params), HOURLY_KEY, PORTFOLIO_NAMES, HOURLY_RENAMES)
+    return republished.latest_reading_impact(volumes.join(zone_hours, zone_hour))
+
+
 def extract_repair_impact(spark: SparkSession, source: str) -> DataFrame:
     """Monthly portfolio P&L as it stands against P&L on system imbalance from repaired revision files.
 

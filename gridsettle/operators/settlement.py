@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,15 +83,19 @@ def align_families(market: DataFrame, prices: DataFrame, portfolio: DataFrame,
     zone_hours = market.join(prices.select(*ZONE_HOUR, *PRICE_NAMES), ZONE_HOUR, "inner")
     if zone_hours_bound is not None:
         zone_hours = broadcast_if_bounded(zone_hours, zone_hours_bound)
-    joined = portfolio.join(zone_hours, ZONE_HOUR, "inner")
+    return filled_inputs(portfolio.join(zone_hours, ZONE_HOUR, "inner"))
+
+
+def filled_inputs(joined: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The hourly inputs of joined families: missing ones as 0, the negative leg negated; columns `also` stay."""
     filled = joined.na.fill(0.0, subset=HOURLY_INPUTS)
     signed = {c: F.col(c) for c in HOURLY_INPUTS}
     signed["zaporna_odchylka_mnozstvi"] = -F.col("zaporna_odchylka_mnozstvi")
-    return filled.select(*HOURLY_KEY, *[without_negative_zero(signed[c]).alias(c) for c in HOURLY_INPUTS])
+    return filled.select(*HOURLY_KEY, *also, *[without_negative_zero(signed[c]).alias(c) for c in HOURLY_INPUTS])
 
 
-def price_hours(aligned: DataFrame) -> DataFrame:
-    """Deviation per segment, net deviation and balancing P&L for each hourly row."""
+def price_hours(aligned: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Deviation per segment, net deviation and balancing P&L for each hourly row; columns `also` stay."""
     system, price, counter = "system_imbalance", "imbalance", "counter_imbalance"
     cols = {f"deviation_{s}": without_negative_zero(F.col(f"vspot_{s}") - F.col(f"metering_{s}")) for s in SEGMENTS}
     cols["odchylka_mnozstvi"] = without_negative_zero(
@@ -101,4 +107,4 @@ def price_hours(aligned: DataFrame) -> DataFrame:
         balancing_cost("kladna_odchylka_mnozstvi", system, price, counter)
         + balancing_cost("zaporna_odchylka_mnozstvi", system, price, counter)
     )
-    return aligned.select(*HOURLY_KEY, *HOURLY_INPUTS, *[cols[c].alias(c) for c in HOURLY_DERIVED])
+    return aligned.select(*HOURLY_KEY, *also, *HOURLY_INPUTS, *[cols[c].alias(c) for c in HOURLY_DERIVED])

@@ -131,8 +131,11 @@ class SettlementStore:
 
     def merge(self, prices: DataFrame | None = None, portfolio: DataFrame | None = None,
               extracts: DataFrame | None = None, price_catalog: DataFrame | None = None,
-              portfolio_catalog: DataFrame | None = None) -> None:
-        """Merge batches of new raw rows of any input table; rows already received add nothing."""
+              portfolio_catalog: DataFrame | None = None) -> list[str]:
+        """Merge batches of new raw rows of any input table; rows already received add nothing.
+
+        Returns the recomputed months by their last days.
+        """
         spark = self.tables.extracts.sparkSession
         months: set[str] = set()
         for name, batch in (("price_readings", prices), ("portfolio_readings", portfolio)):
@@ -153,6 +156,7 @@ class SettlementStore:
         months.discard("none")
         if months:
             self._settle(spark, sorted(months))
+        return sorted(months)
 
     def correct(self, notices: DataFrame) -> DataFrame:
         """Merge notices that withdraw or correct portfolio readings, and return every stored hour they changed.
