@@ -43,9 +43,13 @@ _KEY_BOUNDARY = re.compile(r"(?<![A-Za-z0-9])|(?<=\\[nrt])")
 _KEY_PART = re.compile(r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?([A-Za-z0-9+/_-]{1,1000})")
 _PADDING = re.compile("={0,2}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_HEX_BYTES = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
+# The same starts in hexadecimal digits, and a part of such a key.
+_HEX_KEY_START = re.compile(r"(?<![0-9a-fA-F])(?:30|000000|6[fF]70656[eE])(?=[0-9a-fA-F]{38})")
+_HEX_KEY_PART = re.compile(r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?([0-9a-fA-F]{1,1000})")
 
 _OPENSSH = b"openssh-key-v1\0"
+# How the names of password-based encryption start: PKCS #5 and PKCS #12.
+_ENCRYPTIONS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 # Fields of a public SSH key, its type included, by how the type starts.
 _SSH_FIELDS = {b"ssh-ed": 2, b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-xmss": 3, b"ecdsa-": 3, b"sk-ssh-": 3, b"sk-ecdsa-": 4}
 
@@ -81,6 +85,9 @@ def _is_der_key(data: bytes) -> bool:
     if tags[:2] == [0x30, 0x03] or tags[:3] == [0x02, 0x30, 0x04]:  # public key info; wrapped private key
         algorithm = _der_fields(inner[tags.index(0x30)][1])
         return bool(algorithm) and algorithm[0][0] == 0x06
+    if tags == [0x30, 0x04]:  # encrypted private key
+        algorithm = _der_fields(inner[0][1])
+        return bool(algorithm) and algorithm[0][0] == 0x06 and algorithm[0][1].startswith(_ENCRYPTIONS)
     if tags[:2] == [0x02, 0x04]:  # elliptic curve private key
         return inner[0][1] == b"\x01" and len(inner[1][1]) >= 16
     return set(tags) == {0x02} and max(len(value) for _, value in inner) >= 32
@@ -112,16 +119,26 @@ def _fields_end(data: bytes, at: int, fields: int) -> int:
     return at
 
 
+def _der_content(data: bytes, at: int) -> tuple[int, int]:
+    """Where the content of the DER field at `at` starts and ends; (0, 0) without a valid length."""
+    length, at = data[at + 1], at + 2
+    size = length - 0x80
+    if size < 0:
+        return at, at + length
+    return (at + size, at + size + int.from_bytes(data[at : at + size])) if 1 <= size <= 4 else (0, 0)
+
+
 def key_size(data: bytes) -> int:
     """Bytes of the key that `data` starts with, by its own lengths; 0 if it starts with none.
 
     A result above the length of `data` may grow once that many bytes are there.
     """
     if data[0] == 0x30:
-        size = data[1] - 0x80
-        if size < 0:
-            return 2 + data[1]
-        return 2 + size + int.from_bytes(data[2 : 2 + size]) if 1 <= size <= 4 else 0
+        start, end = _der_content(data, 0)
+        inner, inner_end = _der_content(data, start)
+        # A key's first field is a number, or an algorithm that starts with its name.
+        fits = data[start] == 0x02 or (data[start] == 0x30 and data[inner] == 0x06)
+        return end if 0 < inner < inner_end <= end and fits else 0
     if data.startswith(_OPENSSH):  # cipher, derivation and its options; a count of public keys; these and the private part
         at = _fields_end(data, len(_OPENSSH), 3) + 4
         return at if at > len(data) else _fields_end(data, at, 1 + int.from_bytes(data[at - 4 : at]))
@@ -132,33 +149,50 @@ def key_size(data: bytes) -> int:
     return 0 if b"-cert-" in data[4:at] else _fields_end(data, 0, fields)
 
 
-def _key_end(text: str, start: int) -> int | None:
-    """The end of the key whose base64 starts at `start`, whatever follows it; None if there is no key."""
+def _key_end(text: str, start: int, run_end: int, hexadecimal: bool) -> int | None:
+    """The end of the key that starts at `start`, whatever follows it; None if there is no key.
+
+    `run_end` is where the letters that might belong to it end. A key that claims to be
+    longer is given up without reading it.
+    """
+    part_of_key, decode, letters_of_three = (_HEX_KEY_PART, _unhexed, 6) if hexadecimal else (_KEY_PART, _decoded, 4)
     parts, letters, at, size = [], 0, start, 30
     while True:
-        needed = -(-4 * size // 3)
-        while letters < needed and (part := _KEY_PART.match(text, at)):
+        needed = -(-letters_of_three * size // 3)
+        while letters < needed and (part := part_of_key.match(text, at)):
             parts.append(part[1])
             letters, at = letters + len(part[1]), part.end()
-        data = _decoded("".join(parts)[:needed])
+        data = decode("".join(parts)[:needed])
         if letters < needed:  # breaks off, which leaves a private key in the OpenSSH format recognizable
             return at if data.startswith(_OPENSSH) else None
         size = key_size(data) if data else 0
         if size <= len(data):
             break
+        if size > run_end - start and not data.startswith(_OPENSSH):
+            return None
     if not is_key(data[:size]):
         return None
-    behind = letters + (-4 * size // 3)  # letters of the last part that follow the key
-    return _PADDING.match(text, at - behind).end()
+    end = at - (letters + (-letters_of_three * size // 3))  # without letters of the last part that follow the key
+    return end if hexadecimal else _PADDING.match(text, end).end()
+
+
+def find_encoded_keys(text: str, hexadecimal: bool = False) -> Iterator[tuple[int, int]]:
+    """Start and end of every key in base64 or hexadecimal, on one line or wrapped as in key files."""
+    starts, part_of_key = (_HEX_KEY_START, _HEX_KEY_PART) if hexadecimal else (_KEY_START, _KEY_PART)
+    end = run_end = 0
+    for start in (m.start() for m in starts.finditer(text)):
+        if start >= end and (hexadecimal or _KEY_BOUNDARY.match(text, start)):
+            if start >= run_end:
+                run_end = start
+                while part := part_of_key.match(text, run_end):
+                    run_end = part.end()
+            if found := _key_end(text, start, run_end, hexadecimal):
+                yield start, found
+                end = found
 
 
-def find_encoded_keys(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every key in base64, on one line or wrapped as in key files."""
-    end = 0
-    for start in (m.start() for m in _KEY_START.finditer(text)):
-        if start >= end and _KEY_BOUNDARY.match(text, start) and (found := _key_end(text, start)):
-            yield start, found
-            end = found
+def _unhexed(text: str) -> bytes:
+    return bytes.fromhex(text[: len(text) // 2 * 2])
 
 
 def _decoded(text: str) -> bytes:
@@ -194,8 +228,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
             found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
     if "eyJ" in text:
         found += [(SIGNED_TOKEN, *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
-    found += [(KEY, *m.span()) for m in _HEX_BYTES.finditer(text) if is_key(bytes.fromhex(m[0]))]
-    found += [(KEY, *span) for span in find_encoded_keys(text)]
+    found += [(KEY, *span) for hexadecimal in (True, False) for span in find_encoded_keys(text, hexadecimal)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 

@@ -316,6 +316,7 @@ def made_up_keys() -> dict[str, bytes]:
         "P-256 private": der(0x30, der(2, b"\0"), curve, der(4, point)),
         "Ed25519 private": der(0x30, der(2, b"\0"), der(0x30, der(6, number(3))), der(4, der(4, number(32)))),
         "padded": der(0x30, der(2, b"\0"), der(0x30, der(6, number(3))), der(4, der(4, number(33)))),
+        "encrypted": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x30, number(60))), der(4, number(64))),
         "SSH RSA": field(b"ssh-rsa") + field(b"\1\0\1") + field(b"\0" + number(256)),
         "OpenSSH private": b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + bytes([0, 0, 0, 1]) + field(number(51)) + field(number(136)),
     }
@@ -347,6 +348,25 @@ def test_keys_end_where_their_lengths_say(name):
     assert secret_scan.find_secrets(key[: len(key) // 2] + ".") == [] or name == "OpenSSH private"
 
 
+@pytest.mark.parametrize("name", made_up_keys())
+def test_hexadecimal_keys_are_found_wrapped_and_before_other_digits(name):
+    key = made_up_keys()[name].hex().upper()
+    wrapped = "\n".join(key[i : i + 60] for i in range(0, len(key), 60))
+    for text, start, end in [(f"x {key} y", 2, len(key)), (f"{wrapped}\nEnd", 0, len(wrapped)), (f"0x: {key}ABCD", 4, len(key))]:
+        assert ("key", start, start + end) in secret_scan.find_secrets(text)
+    assert name == "OpenSSH private" or all(kind != "key" for kind, *_ in secret_scan.find_secrets(f"{key[:-4]}."))
+
+
+@pytest.mark.parametrize("repeated", ["+MIT///", "+MIIBAgEA", " 30840FFFFFFF0201", "+AAAAB3NzaC1yc2F"])
+def test_claims_of_long_keys_take_linear_time(repeated):
+    """Made-up text full of beginnings of keys longer than the text."""
+    import time
+
+    begin = time.process_time()
+    secret_scan.find_secrets(repeated * (2_000_000 // len(repeated)))
+    assert time.process_time() - begin < 30
+
+
 def test_der_keys_need_lengths_that_add_up():
     number = bytes([2, 33, 0]) + bytes(range(1, 33))  # made-up key numbers
     body = bytes([2, 1, 0]) + number + number
