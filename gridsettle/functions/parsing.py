@@ -41,15 +41,18 @@ def instant(text: Column | str) -> Column:
 
     Text with an offset is that instant; text without one is UTC. Anything else
     gives NULL, including a `Z` suffix. The strict formatter must consume the
-    whole text, so the second attempt, with `+00:00` appended, only succeeds for
-    text without an offset.
+    whole text, so an attempt with `+00:00` appended only succeeds for text without
+    an offset. Text of 19 characters has none and gets it at once, since a failed
+    attempt takes longer than a good one.
     The session time zone plays no part.
     """
     t = _col(text)
     zulu = t.endswith("Z") | t.endswith("z")
+    bare = F.length(t) == 19
+    in_utc = F.concat(t, F.lit("+00:00"))
     return F.when(~zulu, F.coalesce(
-        F.try_to_timestamp(t, F.lit(_FORMAT)),
-        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(_FORMAT)),
+        F.try_to_timestamp(F.when(bare, in_utc).otherwise(t), F.lit(_FORMAT)),
+        F.when(~bare, F.try_to_timestamp(in_utc, F.lit(_FORMAT))),
     ))
 
 

@@ -85,10 +85,10 @@ class CurrentRevisionStore:
 
 
 def _not_among(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """Rows of `batch` that `known` lacks; nulls equal nulls, and repeats count once."""
+    """Rows of `batch` that `known` lacks; nulls equal nulls."""
     old = known.select(*[F.col(c).alias(f"_known_{c}") for c in batch.columns])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in batch.columns])
-    return batch.dropDuplicates().join(old, same, "left_anti")
+    return batch.join(old, same, "left_anti")
 
 
 # The time column of each table of readings.
@@ -129,6 +129,28 @@ class SettlementStore:
         rows = spark.read.schema(start.schema).parquet(self._path(name))
         return rows if name in READING_TIMES else start.unionByName(rows)
 
+    def _receive(self, name: str, batch: DataFrame) -> set[str]:
+        """Store those readings of a batch that are not stored yet, and return the months of the whole batch.
+
+        Equal rows are published at the same time, so only stored readings from the time
+        span of the batch are compared. A batch that is newer than all of them is stored
+        as it is, without exchanging a row.
+        """
+        time, published = READING_TIMES[name], F.col("published_at")
+        month = F.coalesce(local_month_end(instant(time), self.params.tz).cast("string"), F.lit("none")).alias("month")
+        # Each time text occurs in many readings and is parsed once here.
+        months = {r[0] for r in batch.select(time).distinct().select(month).distinct().collect()}
+        first, last = batch.agg(F.unix_micros(F.min(published)), F.unix_micros(F.max(published))).first()
+        in_span = published.isNull()
+        if first is not None:
+            in_span |= published.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        known = self._received(name).filter(F.col("month").isin(*months) & in_span)
+        fresh = batch.select("*", month)
+        if not known.isEmpty():
+            fresh = _not_among(fresh, known)
+        fresh.write.mode("append").partitionBy("month").parquet(self._path(name))
+        return months
+
     def merge(self, prices: DataFrame | None = None, portfolio: DataFrame | None = None,
               extracts: DataFrame | None = None, price_catalog: DataFrame | None = None,
               portfolio_catalog: DataFrame | None = None) -> list[str]:
@@ -140,17 +162,11 @@ class SettlementStore:
         months: set[str] = set()
         for name, batch in (("price_readings", prices), ("portfolio_readings", portfolio)):
             if batch is not None:
-                month = local_month_end(instant(READING_TIMES[name]), self.params.tz).cast("string")
-                tagged = batch.withColumn("month", F.coalesce(month, F.lit("none"))).persist()
-                touched = {r[0] for r in tagged.select("month").distinct().collect()}
-                known = self._received(name).filter(F.col("month").isin(*touched))
-                _not_among(tagged, known).write.mode("append").partitionBy("month").parquet(self._path(name))
-                tagged.unpersist()
-                months |= touched
+                months |= self._receive(name, batch)
         others = {"extracts": extracts, "price_catalog": price_catalog, "portfolio_catalog": portfolio_catalog}
         for name, batch in others.items():
             if batch is not None:
-                _not_among(batch, self._received(name)).write.mode("append").parquet(self._path(name))
+                _not_among(batch.dropDuplicates(), self._received(name)).write.mode("append").parquet(self._path(name))
                 for readings in READING_TIMES:
                     months |= {r[0] for r in self._received(readings).select("month").distinct().collect()}
         months.discard("none")
@@ -168,9 +184,9 @@ class SettlementStore:
         spark = notices.sparkSession
         month = local_month_end(instant("delivery_datetime"), self.params.tz).cast("string")
         tagged = notices.withColumn("month", month).filter(F.col("month").isNotNull())
-        path, fresh = self._path(NOTICES), tagged
+        path, fresh = self._path(NOTICES), tagged.dropDuplicates()
         if _exists(spark, path):
-            fresh = _not_among(tagged, spark.read.schema(tagged.schema).parquet(path))
+            fresh = _not_among(fresh, spark.read.schema(tagged.schema).parquet(path))
         months = sorted(r[0] for r in tagged.select("month").distinct().collect())
         fresh.write.mode("append").partitionBy("month").parquet(path)
         run = uuid.uuid4().hex[:12]
@@ -191,7 +207,7 @@ class SettlementStore:
         """The hourly settlement of the given months from all rows received.
 
         An hour depends on readings of that hour alone, which all lie in its month, so
-        only the readings of these months are read.
+        only the readings of these months are read, and they give hours of no other month.
         """
         received = {name: self._received(name) for name in SettlementTables.__dataclass_fields__}
         for name in READING_TIMES:
@@ -201,7 +217,7 @@ class SettlementStore:
             received["portfolio_readings"] = corrected_readings(received["portfolio_readings"], notices)
         hourly = hourly_settlement(SettlementTables(**received), self.params)
         month = local_month_end("delivery_start", self.params.tz).cast("string")
-        return hourly.withColumn("month", month).filter(F.col("month").isin(months))
+        return hourly.withColumn("month", month)
 
     def _replace(self, hours: DataFrame, months: list[str]) -> None:
         """Put `hours` in place of all stored hours of the given months."""

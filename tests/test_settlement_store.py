@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridsettle import jobs
+from gridsettle.plans import upsert
 from gridsettle.plans.settlement import SettlementParams, hourly_settlement, require_series
 from gridsettle.plans.upsert import SettlementStore
 from gridsettle.sources.tables import SettlementTables
@@ -40,6 +41,20 @@ def test_store_takes_new_rows_of_every_table(spark, quarter):
     assert stored == {n: store._received(n).count() for n in stored}
 
 
+def test_only_readings_of_the_same_time_span_are_compared(spark, quarter, monkeypatch):
+    compared = []
+    plain = upsert._not_among
+    monkeypatch.setattr(upsert, "_not_among", lambda batch, known: compared.append(known.count()) or plain(batch, known))
+    store = SettlementStore(tempfile.mkdtemp(prefix="settlement-"), quarter)
+    newer = F.col("published_at") >= F.lit("2023-11-15").cast("timestamp")
+    store.merge(quarter.price_readings.filter(~newer))
+    store.merge(quarter.price_readings.filter(newer))
+    assert compared == []
+    store.merge(quarter.price_readings.filter(newer))
+    assert compared == [quarter.price_readings.filter(newer).count()]
+    assert store._received("price_readings").count() == quarter.price_readings.count()
+
+
 def test_a_month_without_qualifying_hours_is_emptied(spark, quarter):
     store = SettlementStore(tempfile.mkdtemp(prefix="settlement-"), quarter)
     store.merge(quarter.price_readings, quarter.portfolio_readings)
