@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gridsettle import duckdb_sql
 from gridsettle.config import MARKET_TZ, REVISIONS
 from gridsettle.functions.timezones import local_month_end
+from gridsettle.operators.catalog import filter_catalog
 from gridsettle.operators.corrections import changed_hours, corrected_readings
 from gridsettle.operators.revisions import current_revision
 from gridsettle.operators.timeline import hourly_index
@@ -214,6 +215,9 @@ class SettlementStore:
             received[name] = received[name].filter(F.col("month").isin(months)).drop("month")
         if _exists(spark, self._path(NOTICES)):
             notices = spark.read.parquet(self._path(NOTICES)).filter(F.col("month").isin(months))
+            # Matching notices exchanges the readings, so those of series that settlement ignores are left out first.
+            selected = filter_catalog(received["portfolio_catalog"], self.params.portfolio_rules).select("id")
+            received["portfolio_readings"] = received["portfolio_readings"].join(selected, "id", "left_semi")
             received["portfolio_readings"] = corrected_readings(received["portfolio_readings"], notices)
         hourly = hourly_settlement(SettlementTables(**received), self.params)
         month = local_month_end("delivery_start", self.params.tz).cast("string")
