@@ -50,6 +50,9 @@ from gridsettle.session import broadcast_if_bounded, new_run_dir
 from gridsettle.sources.extracts import scan_revision_extracts
 from gridsettle.sources.tables import SettlementTables
 
+# Readings whose versions one task of the settlement history sorts, about 200 MB of its memory.
+READINGS_PER_TASK = 250_000
+
 
 def _settled(spark: SparkSession, source: str, params: SettlementParams | None = None) -> DataFrame:
     return settle(SettlementTables.load(spark, source), params)
@@ -82,7 +85,11 @@ def settlement_history(spark: SparkSession, source: str, as_of: str = DEFAULT_AS
     """
     tables, params = SettlementTables.load(spark, source), SettlementParams(as_of=as_of)
     require_series(tables, params)
-    return republished.settlement_versions(market_hours(tables, params), price_readings(tables, params), portfolio_readings(tables, params))
+    parts = tables.portfolio_readings.count() // READINGS_PER_TASK
+    return republished.settlement_versions(
+        market_hours(tables, params), price_readings(tables, params), portfolio_readings(tables, params),
+        parts if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else None,
+    )
 
 
 # DuckDB statement of point-in-time settlement with the default cutoff, 2024-03-31 12:00 UTC.

@@ -31,33 +31,35 @@ def known_spans(states: DataFrame, keys: list[str], columns: list[str]) -> DataF
     return changed.select(*keys, "known_from", F.lead("known_from").over(in_time).alias("known_to"), *columns)
 
 
-def _known_maxima(readings: DataFrame, keys: list[str], names: list[str], aliases: dict[str, str]) -> DataFrame:
+def _known_maxima(readings: DataFrame, keys: list[str], names: list[str], aliases: dict[str, str], parts: int | None) -> DataFrame:
     """Spans of the largest value published so far, per key and series name.
 
     Copies collapse before the first shuffle. All later steps group by zone and hour or
-    finer, so one more shuffle by zone and hour serves them all.
+    finer, so one more shuffle by zone and hour, into `parts` partitions, serves them all.
     """
     published = pivot_max(readings.filter(F.col("published_at").isNotNull()), [*keys, "published_at"], names, aliases=aliases)
     columns = [aliases.get(n, n) for n in names]
     so_far = Window.partitionBy(*keys).orderBy("published_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    maxima = published.repartition(*ZONE_HOUR).select(
+    maxima = published.repartition(*([parts] if parts else []), *ZONE_HOUR).select(
         *keys, F.col("published_at").alias("known_from"), *[F.max(c).over(so_far).alias(c) for c in columns]
     )
     return known_spans(maxima, keys, columns)
 
 
-def settlement_versions(market: DataFrame, price_readings: DataFrame, portfolio_readings: DataFrame) -> DataFrame:
+def settlement_versions(market: DataFrame, price_readings: DataFrame, portfolio_readings: DataFrame,
+                        parts: int | None = None) -> DataFrame:
     """Hourly settlement after every publication, with the span of time in which each version was known.
 
     Takes the system imbalance per zone and hour, and selected readings with their catalog
     attributes. Versions of prices and volumes of one hour meet where their spans overlap.
     A publication that changes no value starts no version; readings without a publication
-    time count in none.
+    time count in none. A task sorts the versions of its hours, so with many readings the
+    hours are dealt to that many `parts`; by default Spark's setting holds.
     """
-    prices = _known_maxima(price_readings, ZONE_HOUR, PRICE_NAMES, {}).join(market, ZONE_HOUR).select(
+    prices = _known_maxima(price_readings, ZONE_HOUR, PRICE_NAMES, {}, parts).join(market, ZONE_HOUR).select(
         *ZONE_HOUR, "system_imbalance", *PRICE_NAMES, F.col("known_from").alias("_from"), F.col("known_to").alias("_to")
     )
-    volumes = _known_maxima(portfolio_readings, HOURLY_KEY, PORTFOLIO_NAMES, HOURLY_RENAMES)
+    volumes = _known_maxima(portfolio_readings, HOURLY_KEY, PORTFOLIO_NAMES, HOURLY_RENAMES, parts)
     overlap = (F.col("_to").isNull() | (F.col("known_from") < F.col("_to"))) & (
         F.col("known_to").isNull() | (F.col("_from") < F.col("known_to"))
     )

@@ -30,6 +30,15 @@ def test_history_holds_every_point_in_time(spark, sf001):
         assert expected and same_rows(rows(then.select(hourly.columns).collect()), expected)
 
 
+def test_many_readings_are_dealt_to_more_tasks(spark, sf001, monkeypatch):
+    usual = jobs.settlement_history(spark, sf001)
+    monkeypatch.setattr(jobs, "READINGS_PER_TASK", 500)
+    dealt = jobs.settlement_history(spark, sf001)
+    parts = SettlementTables.load(spark, sf001).portfolio_readings.count() // 500
+    assert parts > 8 and f", {parts})" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert same_rows(rows(dealt.collect()), rows(usual.collect()))
+
+
 def test_equal_states_are_one_span(spark):
     states = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 5.0), ("a", 3, None), ("a", 4, None), ("a", 6, 5.0), ("b", 2, None)],
                                    "key string, known_from int, value double")
