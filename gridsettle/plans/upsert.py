@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsettle import duckdb_sql
@@ -92,6 +92,17 @@ def _not_among(batch: DataFrame, known: DataFrame) -> DataFrame:
     return batch.join(old, same, "left_anti")
 
 
+def _reading_month(time: str, tz: str) -> Column:
+    """Last day of the local month in which a reading is stored, as text; `none` if its time does not parse.
+
+    No offset moves an hour by more than two days, so within a month the date in the
+    text tells the month, and only texts near its ends are parsed. Settlement parses
+    every time itself, so a text that is malformed after its date does no harm there.
+    """
+    day = F.when(F.substring(time, 9, 2).between("03", "26"), F.substring(time, 1, 10).try_cast("date"))
+    return F.coalesce(F.coalesce(F.last_day(day), local_month_end(instant(time), tz)).cast("string"), F.lit("none"))
+
+
 # The time column of each table of readings.
 READING_TIMES = {"price_readings": "delivery_start", "portfolio_readings": "delivery_datetime"}
 # Folder of the notices received.
@@ -109,11 +120,15 @@ class SettlementStore:
     recomputed month is replaced as a whole: its hours are inserted, replaced, or gone
     if they no longer qualify. Each month also holds one row without a
     `delivery_start`, so that a month left without hours is replaced too.
+
+    `market` may hold what `market_hours` gives for the extracts of `tables`, unwindowed,
+    so that merges need not derive it again. It is used until new extract rows arrive.
     """
 
     root: str
     tables: SettlementTables
     params: SettlementParams = SettlementParams(check_series=False)
+    market: DataFrame | None = None
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -137,11 +152,13 @@ class SettlementStore:
         span of the batch are compared. A batch that is newer than all of them is stored
         as it is, without exchanging a row.
         """
-        time, published = READING_TIMES[name], F.col("published_at")
-        month = F.coalesce(local_month_end(instant(time), self.params.tz).cast("string"), F.lit("none")).alias("month")
-        # Each time text occurs in many readings and is parsed once here.
-        months = {r[0] for r in batch.select(time).distinct().select(month).distinct().collect()}
-        first, last = batch.agg(F.unix_micros(F.min(published)), F.unix_micros(F.max(published))).first()
+        time, published = READING_TIMES[name], F.unix_micros("published_at")
+        month = _reading_month(time, self.params.tz).alias("month")
+        spans = batch.groupBy(month).agg(F.min(published), F.max(published)).collect()
+        months = {r[0] for r in spans}
+        first = min((r[1] for r in spans if r[1] is not None), default=None)
+        last = max((r[2] for r in spans if r[2] is not None), default=None)
+        published = F.col("published_at")
         in_span = published.isNull()
         if first is not None:
             in_span |= published.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
@@ -219,7 +236,8 @@ class SettlementStore:
             selected = filter_catalog(received["portfolio_catalog"], self.params.portfolio_rules).select("id")
             received["portfolio_readings"] = received["portfolio_readings"].join(selected, "id", "left_semi")
             received["portfolio_readings"] = corrected_readings(received["portfolio_readings"], notices)
-        hourly = hourly_settlement(SettlementTables(**received), self.params)
+        market = None if _exists(spark, self._path("extracts")) else self.market
+        hourly = hourly_settlement(SettlementTables(**received), self.params, market)
         month = local_month_end("delivery_start", self.params.tz).cast("string")
         return hourly.withColumn("month", month)
 

@@ -10,7 +10,9 @@ failure leaves the same rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridsettle.functions.parsing import instant
-from gridsettle.plans.settlement import SettlementParams
+from gridsettle.plans.settlement import SettlementParams, market_hours
 from gridsettle.plans.upsert import CurrentRevisionStore, SettlementStore
 from gridsettle.sources.tables import SettlementTables
 
@@ -97,7 +99,13 @@ class SettlementStream:
     def late_path(self) -> str:
         return f"{self.store_root}/late_readings"
 
-    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _with_market(self) -> SettlementStore:
+        """The store with the market hours of the static extracts, derived once for all batches."""
+        spark, path = self.tables.extracts.sparkSession, f"{self.store_root}/market/{uuid.uuid4().hex[:12]}"
+        market_hours(self.tables, self.params, window=False).write.parquet(path)
+        return replace(self.store, market=spark.read.parquet(path))
+
+    def _merge_batch(self, store: SettlementStore, batch: DataFrame, batch_id: int) -> None:
         if self.late_after_days is not None:
             due = instant("time_text") + F.make_dt_interval(days=F.lit(self.late_after_days))
             is_late = F.coalesce(F.col("published_at") > due, F.lit(False))
@@ -106,14 +114,14 @@ class SettlementStream:
                 self.late_path)
             batch = batch.filter(~is_late)
         prices, volumes = _split(batch)
-        self.store.merge(prices, volumes)
+        store.merge(prices, volumes)
 
     def start(self, price_dir: str, portfolio_dir: str, available_now: bool = True,
               files_per_batch: int = 1) -> StreamingQuery:
         """Start the stream; with `available_now` it stops once every landed file is merged."""
         spark = self.tables.extracts.sparkSession
         writer = (reading_stream(spark, price_dir, portfolio_dir, files_per_batch).writeStream
-                  .foreachBatch(self._merge_batch).option("checkpointLocation", self.checkpoint))
+                  .foreachBatch(partial(self._merge_batch, self._with_market())).option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 

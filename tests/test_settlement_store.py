@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridsettle import jobs
-from gridsettle.plans import upsert
-from gridsettle.plans.settlement import SettlementParams, hourly_settlement, require_series
+from gridsettle.config import MARKET_TZ
+from gridsettle.functions.parsing import instant
+from gridsettle.functions.timezones import local_month_end
+from gridsettle.plans import settlement, upsert
+from gridsettle.plans.settlement import SettlementParams, hourly_settlement, market_hours, require_series
 from gridsettle.plans.upsert import SettlementStore
 from gridsettle.sources.tables import SettlementTables
+from gridsettle.streaming.settlement_stream import SettlementStream
 
 
 def rows(df) -> set:
@@ -55,6 +59,40 @@ def test_only_readings_of_the_same_time_span_are_compared(spark, quarter, monkey
     assert store._received("price_readings").count() == quarter.price_readings.count()
 
 
+def test_stream_derives_market_hours_once(spark, quarter, monkeypatch):
+    root, derived = tempfile.mkdtemp(prefix="settlement-"), []
+    monkeypatch.setattr(settlement, "market_hours", lambda *a, **k: derived.append(a) or market_hours(*a, **k))
+    newer = F.col("published_at") >= F.lit("2023-11-15").cast("timestamp")
+    for part in (~newer, newer):
+        quarter.price_readings.filter(part).coalesce(1).write.mode("append").parquet(f"{root}/prices")
+        quarter.portfolio_readings.filter(part).coalesce(1).write.mode("append").parquet(f"{root}/volumes")
+    stream = SettlementStream(quarter, f"{root}/store", f"{root}/checkpoint")
+    query = stream.start(f"{root}/prices", f"{root}/volumes")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] >= 1
+    assert derived == []  # no batch derives them again
+    assert rows(stream.table(spark)) == rows(hourly_settlement(quarter, SettlementParams(check_series=False))) != set()
+
+
+def test_new_extract_rows_replace_given_market_hours(spark, quarter):
+    unchecked = SettlementParams(check_series=False)
+    start = quarter.replace(extracts=quarter.extracts.filter(~F.col("file_name").endswith("v2.csv")))
+    store = SettlementStore(tempfile.mkdtemp(prefix="settlement-"), start, market=market_hours(start, unchecked, window=False))
+    store.merge(quarter.price_readings, quarter.portfolio_readings)
+    before = rows(store.table(spark))
+    assert before == rows(hourly_settlement(start, unchecked))
+    store.merge(extracts=quarter.extracts)
+    assert rows(store.table(spark)) == rows(hourly_settlement(quarter, unchecked)) != before
+
+
+def test_month_of_a_reading_is_that_of_its_parsed_time(spark):
+    days = [f"2023-{m:02}-{d:02}" for m in (2, 3, 10, 12) for d in range(1, 32)]
+    texts = [f"{d} {t}" for d in days for t in ("00:00:00-18:00", "23:00:00-18:00", "00:00:00+18:00", "23:30:00")]
+    times = spark.createDataFrame([(t,) for t in [*texts, "", "no time", "2023-1x-15 00:00:00", None]], "t string")
+    parsed = F.coalesce(local_month_end(instant("t"), MARKET_TZ).cast("string"), F.lit("none"))
+    assert times.filter(upsert._reading_month("t", MARKET_TZ) != parsed).collect() == []
+
+
 def test_a_month_without_qualifying_hours_is_emptied(spark, quarter):
     store = SettlementStore(tempfile.mkdtemp(prefix="settlement-"), quarter)
     store.merge(quarter.price_readings, quarter.portfolio_readings)
